@@ -655,3 +655,13 @@ SELECT TaxDistrict, count(*) AS ratio_count, median(SalePrice / TotalValue) AS m
 FROM ({REMOVE_DUPLICATES_SQL})
 WHERE TaxDistrict IS NOT NULL AND SalePrice > 0 AND TotalValue > 0 GROUP BY TaxDistrict
 """
+
+# Deduplication of the sales as stored (no address fill), as a stream maintains it.
+REMOVE_DUPLICATES_NO_FILL_SQL = """
+SELECT * EXCLUDE (row_num) FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference
+           ORDER BY UniqueID) AS row_num
+  FROM housing
+) WHERE row_num = 1
+"""

@@ -242,3 +242,167 @@ SELECT *, CAST(rolling_total_vaccinations AS DOUBLE)
             / NULLIF(CAST(population AS DOUBLE), 0) * 100 AS population_vaccination_percentage
 FROM s
 """
+
+
+# -- joined tables and vaccination timelines ---------------------------------------------
+
+def joined_tables(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Every deaths column, then every vaccinations column (clashing names get the
+    prefix ``vac_``), for each pair equal on location and date.  Unfiltered."""
+    clash = set(deaths.columns)
+    v = vaccinations.select(
+        *[F.col(c).alias(f"vac_{c}" if c in clash else c) for c in vaccinations.columns]
+    )
+    cond = (deaths["location"] == v["vac_location"]) & (deaths["date"] == v["vac_date"])
+    return deaths.join(v, cond, "inner")
+
+
+def covid_joined(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deaths and vaccinations tables joined on location and date."""
+    return joined_tables(
+        load_table(spark, base_dir, "covid_deaths"),
+        load_table(spark, base_dir, "covid_vaccinations"),
+    )
+
+
+COVID_JOINED_SQL = """
+SELECT d.*, v.iso_code AS vac_iso_code, v.continent AS vac_continent,
+       v.location AS vac_location, v.date AS vac_date, v.new_tests, v.total_vaccinations,
+       v.people_vaccinated, v.new_vaccinations
+FROM covid_deaths d JOIN covid_vaccinations v ON d.location = v.location AND d.date = v.date
+"""
+
+
+def unmatched_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Vaccination rows that no country row matches on location and date."""
+    keys = country_rows(deaths).select(*KEYS)
+    return vaccinations.join(keys, KEYS, "left_anti")
+
+
+def covid_unmatched_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vaccination reports the progress join loses."""
+    return unmatched_vaccinations(
+        load_table(spark, base_dir, "covid_deaths"),
+        load_table(spark, base_dir, "covid_vaccinations"),
+    )
+
+
+UNMATCHED_VACCINATIONS_SQL = """
+SELECT v.* FROM covid_vaccinations v
+WHERE NOT EXISTS (SELECT 1 FROM covid_deaths d WHERE d.continent IS NOT NULL
+                  AND d.location = v.location AND d.date = v.date)
+"""
+
+
+def first_vaccination_date(vaccinations: DataFrame) -> DataFrame:
+    """Per location, the first date with a positive dose count, and that date's doses."""
+    daily = vaccinations.groupBy(*KEYS).agg(
+        F.sum(dose_count()).alias("_doses"), F.max(dose_count()).alias("_most")
+    )
+    first = (
+        daily.filter(F.col("_most") > 0)
+        .groupBy("location")
+        .agg(F.min(F.struct(F.col("date"), F.col("_doses"))).alias("_f"))
+    )
+    return first.select(
+        "location",
+        F.col("_f.date").alias("first_vaccination_date"),
+        F.col("_f._doses").alias("first_day_doses"),
+    )
+
+
+def covid_first_vaccination_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First day of reported doses per location."""
+    return first_vaccination_date(load_table(spark, base_dir, "covid_vaccinations"))
+
+
+_DOSES_SQL = (
+    "CASE WHEN trim(new_vaccinations) = '' THEN CAST(0 AS DOUBLE) "
+    "WHEN regexp_full_match(trim(new_vaccinations), "
+    "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    "THEN CAST(trim(new_vaccinations) AS DOUBLE) END"
+)
+
+FIRST_VACCINATION_DATE_SQL = f"""
+WITH v AS (SELECT location, date, {_DOSES_SQL} AS doses FROM covid_vaccinations),
+f AS (SELECT location, min(date) AS first_vaccination_date FROM v WHERE doses > 0 GROUP BY location)
+SELECT f.location, f.first_vaccination_date,
+       (SELECT sum(doses) FROM v WHERE v.location = f.location
+          AND v.date = f.first_vaccination_date) AS first_day_doses
+FROM f
+"""
+
+MILESTONE_PERCENTS = [1, 10, 50, 100]
+
+
+def vaccination_milestones(progress: DataFrame, thresholds=MILESTONE_PERCENTS) -> DataFrame:
+    """Per location, the first date the vaccination percentage reached each threshold."""
+    pct = F.col("population_vaccination_percentage")
+    firsts = progress.groupBy("location").agg(
+        *[F.min(F.when(pct >= t, F.col("date"))).alias(f"_t{t}") for t in thresholds]
+    )
+    stacked = firsts.select(
+        "location",
+        F.explode(
+            F.array(*[F.struct(F.lit(t).alias("threshold_percent"), F.col(f"_t{t}").alias("reached_date")) for t in thresholds])
+        ).alias("_m"),
+    )
+    return stacked.select("location", "_m.threshold_percent", "_m.reached_date").filter(
+        F.col("reached_date").isNotNull()
+    )
+
+
+def covid_vaccination_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates each country reached 1, 10, 50 and 100 percent vaccination."""
+    return vaccination_milestones(covid_vaccination_progress(spark, base_dir))
+
+
+VACCINATION_MILESTONES_SQL = f"""
+WITH p AS ({VACCINATION_PROGRESS_SQL}),
+t AS (SELECT unnest([1, 10, 50, 100]) AS threshold_percent)
+SELECT p.location, CAST(t.threshold_percent AS INTEGER) AS threshold_percent, min(p.date) AS reached_date
+FROM p JOIN t ON p.population_vaccination_percentage >= t.threshold_percent
+GROUP BY p.location, t.threshold_percent
+"""
+
+
+def vaccination_latest(progress: DataFrame) -> DataFrame:
+    """Each location's latest running total and share of population."""
+    per_day = progress.groupBy("location", "date").agg(
+        F.max("continent").alias("continent"),
+        F.max("population").alias("population"),
+        F.max("rolling_total_vaccinations").alias("rolling_total_vaccinations"),
+        F.max("population_vaccination_percentage").alias("population_vaccination_percentage"),
+    )
+    last = per_day.groupBy("location").agg(
+        F.max(
+            F.struct(
+                "date", "continent", "population", "rolling_total_vaccinations",
+                "population_vaccination_percentage",
+            )
+        ).alias("_l")
+    )
+    return last.select(
+        F.col("_l.continent").alias("continent"),
+        "location",
+        F.col("_l.date").alias("last_date"),
+        F.col("_l.population").alias("population"),
+        F.col("_l.rolling_total_vaccinations").alias("rolling_total_vaccinations"),
+        F.col("_l.population_vaccination_percentage").alias("population_vaccination_percentage"),
+    )
+
+
+def covid_vaccination_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest vaccination snapshot per country."""
+    return vaccination_latest(covid_vaccination_progress(spark, base_dir))
+
+
+VACCINATION_LATEST_SQL = f"""
+WITH p AS ({VACCINATION_PROGRESS_SQL}),
+l AS (SELECT location, max(date) AS last_date FROM p GROUP BY location)
+SELECT max(p.continent) AS continent, l.location, l.last_date, max(p.population) AS population,
+       max(p.rolling_total_vaccinations) AS rolling_total_vaccinations,
+       max(p.population_vaccination_percentage) AS population_vaccination_percentage
+FROM l JOIN p ON p.location = l.location AND p.date = l.last_date
+GROUP BY l.location, l.last_date
+"""
