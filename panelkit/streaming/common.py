@@ -39,11 +39,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = False) -> None:
-    """Run the stream until the available input is processed (or one batch)."""
+    """Run the stream until the available input is processed.
+
+    With ``once`` the stream stops after its first completed micro-batch (honouring
+    ``maxFilesPerTrigger``), as an operator stopping a stream would.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
+    if not once:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        while query.isActive and not any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

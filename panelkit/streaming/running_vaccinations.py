@@ -102,7 +102,8 @@ def current_progress(spark: SparkSession, output: str) -> DataFrame:
     """For each location, the rows of the latest batch that recomputed it."""
     log = read_batches(spark, f"{output}/progress", PROGRESS)
     latest = log.groupBy("location").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, ["location", "batch_id"], "left_semi").drop("batch_id")
+    rows = log.join(latest, ["location", "batch_id"], "left_semi")
+    return rows.select(*[f.name for f in PROGRESS.fields])
 
 
 def covid_vaccination_running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:
