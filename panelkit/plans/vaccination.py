@@ -276,7 +276,7 @@ FROM covid_deaths d JOIN covid_vaccinations v ON d.location = v.location AND d.d
 def unmatched_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Vaccination rows that no country row matches on location and date."""
     keys = country_rows(deaths).select(*KEYS)
-    return vaccinations.join(keys, KEYS, "left_anti")
+    return vaccinations.join(keys, KEYS, "left_anti").select(*vaccinations.columns)
 
 
 def covid_unmatched_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,3 +77,12 @@ def test_plan_has_no_python_and_windows_over_steps(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_timeline_queries_match_reference_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_same_rows(V.covid_joined(spark, base), base, V.COVID_JOINED_SQL)
+        assert_same_rows(V.covid_unmatched_vaccinations(spark, base), base, V.UNMATCHED_VACCINATIONS_SQL)
+        assert_same_rows(V.covid_first_vaccination_date(spark, base), base, V.FIRST_VACCINATION_DATE_SQL)
+        assert_same_rows(V.covid_vaccination_milestones(spark, base), base, V.VACCINATION_MILESTONES_SQL)
+        assert_same_rows(V.covid_vaccination_latest(spark, base), base, V.VACCINATION_LATEST_SQL)
