@@ -4,10 +4,12 @@ Nodes are items (e.g. parcels) linked through shared members (e.g. owners).  Rat
 than emitting every pair of items that share a member - quadratic in a popular
 member's size - the graph is kept bipartite: item -> member edges only.  Each round
 gives every member the smallest label of its items and every item the smallest label
-of its members; both steps are grouped minimums, so they combine map-side.  Rounds
-repeat until no label changes.  Each round's labels are checkpointed to the session's
-checkpoint folder, which keeps the plan short and lets a lost executor recompute
-only one round.
+of its members; both steps are grouped minimums, so they combine map-side.  A
+pointer-jumping step then replaces each label by its own label, which shortens long
+chains.  Rounds repeat until no label changes.  Each round's labels are written as a
+Parquet table below the session's shared checkpoint folder and read back: that cuts
+the lineage, computes each round once, and lets a lost executor recompute at most
+one round.
 """
 
 from __future__ import annotations
@@ -15,24 +17,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import fresh_location
 
-def connected_components(items: DataFrame, edges: DataFrame, item: str, member: str) -> DataFrame:
+
+def _materialise(df: DataFrame, root: str, name: str) -> DataFrame:
+    path = f"{root}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(memberships: DataFrame, item: str, member: str) -> DataFrame:
     """``(item, component, component_size)`` where ``component`` is the smallest item
     of the component.
 
-    ``items`` holds the distinct item ids (column ``item``); ``edges`` holds
-    ``(item, member)`` links.  Items without links form their own component.
+    ``memberships`` holds ``(item, member)`` rows; every non-null item is a node, and
+    a null member just declares an item without links, which forms its own component.
     """
-    links = edges.select(item, member).dropDuplicates([item, member]).checkpoint()
-    labels = items.select(item, F.col(item).alias("_label")).checkpoint()
+    root = fresh_location(memberships.sparkSession, "components")
+    pairs = _materialise(
+        memberships.filter(F.col(item).isNotNull()).select(item, member).dropDuplicates([item, member]),
+        root,
+        "memberships",
+    )
+    links = pairs.filter(F.col(member).isNotNull())
+    labels = pairs.select(item).distinct().select(item, F.col(item).alias("_label"))
+    rounds = 0
     while True:
+        rounds += 1
         member_label = links.join(labels, item).groupBy(member).agg(F.min("_label").alias("_ml"))
         offered = links.join(member_label, member).groupBy(item).agg(F.min("_ml").alias("_offer"))
-        updated = (
-            labels.join(offered, item, "left")
-            .select(item, F.least(F.col("_label"), F.coalesce("_offer", "_label")).alias("_new"), "_label")
-            .checkpoint()
+        hop = labels.join(offered, item, "left").select(
+            item, "_label", F.least(F.col("_label"), F.coalesce("_offer", "_label")).alias("_hop")
+        )
+        targets = hop.select(F.col(item).alias("_target"), F.col("_hop").alias("_hop2"))
+        jumped = hop.join(targets, hop["_hop"] == targets["_target"], "left").select(
+            item, "_label", F.least(F.col("_hop"), F.coalesce("_hop2", "_hop")).alias("_new")
         )
+        updated = _materialise(jumped, root, f"labels-{rounds}")
         changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
         labels = updated.select(item, F.col("_new").alias("_label"))
         if changed == 0:

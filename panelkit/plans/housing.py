@@ -240,12 +240,8 @@ def owner_holdings(cleaned: DataFrame) -> DataFrame:
 
 def owner_groups(cleaned: DataFrame) -> DataFrame:
     """Parcels connected through shared owners, followed transitively."""
-    rows = cleaned.filter(F.col("ParcelID").isNotNull())
-    parcels = rows.select("ParcelID").distinct()
-    edges = rows.select("ParcelID", normalize_name("OwnerName").alias("owner")).filter(
-        F.col("owner").isNotNull()
-    )
-    comps = connected_components(parcels, edges, "ParcelID", "owner")
+    memberships = cleaned.select("ParcelID", normalize_name("OwnerName").alias("owner"))
+    comps = connected_components(memberships, "ParcelID", "owner")
     return comps.select(
         "ParcelID", F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
     )

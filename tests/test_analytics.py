@@ -73,9 +73,8 @@ def test_exact_median_matches_numpy(spark):
 def test_connected_components_against_union_find(spark):
     # Made-up parcel/owner links: a chain, a star and an isolated parcel.
     edges = [("p1", "o1"), ("p2", "o1"), ("p2", "o2"), ("p3", "o2"), ("p5", "o3"), ("p6", "o3"), ("p7", "o3")]
-    items = spark.createDataFrame([(p,) for p in ["p1", "p2", "p3", "p4", "p5", "p6", "p7"]], "ParcelID string")
-    e = spark.createDataFrame(edges, "ParcelID string, owner string")
-    got = {r.ParcelID: (r.component, r.component_size) for r in connected_components(items, e, "ParcelID", "owner").collect()}
+    e = spark.createDataFrame(edges + [("p4", None), (None, "o9")], "ParcelID string, owner string")
+    got = {r.ParcelID: (r.component, r.component_size) for r in connected_components(e, "ParcelID", "owner").collect()}
     assert got == {
         "p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3), "p4": ("p4", 1),
         "p5": ("p5", 3), "p6": ("p5", 3), "p7": ("p5", 3),
