@@ -20,13 +20,15 @@ from panelkit.functions import (
     text_to_whole,
     trimmed_length,
 )
+from panelkit.functions.numbers import NUMERIC_TEXT
 from panelkit.operators import mutate
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.running import running_total
 from panelkit.plans import housing as H
 from panelkit.plans import vaccination as V
+from panelkit.plans.sqltext import sql_number, sql_pct, sql_whole
 from panelkit.sources import load_table
-from panelkit.sources.ingest import deaths_ingest
+from panelkit.sources.ingest import DEATHS_INGEST_SQL, deaths_ingest
 
 
 def _deaths(spark, base_dir):
@@ -47,31 +49,43 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the deaths panel with its declared schema, under an alias."""
     return _deaths(spark, base_dir).alias("dea")
 
+SCAN_TABLE_SQL = "SELECT * FROM covid_deaths"
+
 
 def ingest_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the deaths export into a typed table (quarantine written aside)."""
     return deaths_ingest(spark, base_dir)
 
+INGEST_TYPED_SQL = DEATHS_INGEST_SQL
+
 
 def create_staging_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the typed staging table, fill it and read it back."""
     return V.covid_vaccination_staged(spark, base_dir)
 
+CREATE_STAGING_TABLE_SQL = V.VACCINATION_STAGED_SQL
+
 
 def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert the joined running totals into the staging table by position."""
     return V.covid_vaccination_staged(spark, base_dir)
 
+INSERT_SELECT_SQL = V.VACCINATION_STAGED_SQL
+
 
 def drop_table_if_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-create the staging table, dropping the previous one first."""
     return V.covid_vaccination_staged(spark, base_dir)
 
+DROP_TABLE_IF_EXISTS_SQL = V.VACCINATION_STAGED_SQL
+
 
 def create_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the running totals as a view and read it."""
     return V.covid_vaccination_view(spark, base_dir)
 
+CREATE_VIEW_SQL = V.VACCINATION_VIEW_SQL
+
 
 def cte(spark: SparkSession, base_dir: str) -> DataFrame:
     """A named intermediate relation (a DataFrame variable) renamed by position."""
@@ -80,6 +94,8 @@ def cte(spark: SparkSession, base_dir: str) -> DataFrame:
         "continent", "location", "date", "population", "new_vaccinations", "rolling_total_vaccinations"
     )
 
+CTE_SQL = V.VACCINATION_VIEW_SQL
+
 
 # -- projections and predicates ---------------------------------------------------------------
 
@@ -89,12 +105,21 @@ def project_columns(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "date", "total_cases", "new_cases", "total_deaths", "population"
     )
 
+PROJECT_COLUMNS_SQL = """
+SELECT location, date, total_cases, new_cases, total_deaths, population FROM covid_deaths
+"""
+
 
 def project_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """All columns plus one computed column."""
     d = _deaths(spark, base_dir)
     return d.select("*", _percentage(text_to_number("total_deaths"), text_to_number("total_cases")).alias("death_percentage"))
 
+PROJECT_STAR_SQL = f"""
+SELECT *, {sql_pct(sql_number('total_deaths'), sql_number('total_cases'))} AS death_percentage
+FROM covid_deaths
+"""
+
 
 def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     """A computed column under an alias."""
@@ -102,27 +127,43 @@ def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "date", _percentage(text_to_number("total_deaths"), text_to_number("total_cases")).alias("death_percentage")
     )
 
+PROJECT_ALIAS_SQL = f"""
+SELECT location, date, {sql_pct(sql_number('total_deaths'), sql_number('total_cases'))} AS death_percentage
+FROM covid_deaths
+"""
+
 
 def filter_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country rows: continent present."""
     return _deaths(spark, base_dir).filter(F.col("continent").isNotNull())
 
+FILTER_NOT_NULL_SQL = "SELECT * FROM covid_deaths WHERE continent IS NOT NULL"
+
 
 def filter_is_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pre-aggregated rows: continent missing."""
     return _deaths(spark, base_dir).filter(F.col("continent").isNull())
 
+FILTER_IS_NULL_SQL = "SELECT * FROM covid_deaths WHERE continent IS NULL"
+
 
 def filter_like(spark: SparkSession, base_dir: str, pattern: str = "%states%") -> DataFrame:
     """Rows whose location matches a LIKE pattern, ignoring case."""
     return _deaths(spark, base_dir).filter(like_ignore_case("location", pattern))
 
+FILTER_LIKE_SQL = "SELECT * FROM covid_deaths WHERE location ILIKE '%states%'"
+
 
 def filter_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparisons combined with AND: country rows reporting deaths, outside World."""
     d = _deaths(spark, base_dir)
     return d.filter(F.col("continent").isNotNull() & (F.col("new_deaths") > 0) & (F.col("location") != F.lit("World")))
 
+FILTER_COMPARE_SQL = """
+SELECT * FROM covid_deaths
+WHERE continent IS NOT NULL AND new_deaths > 0 AND location <> 'World'
+"""
+
 
 # -- joins ------------------------------------------------------------------------------------------
 
@@ -130,11 +171,15 @@ def join_composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inner join on (location, date)."""
     return V.joined_tables(_deaths(spark, base_dir), _vaccinations(spark, base_dir))
 
+JOIN_COMPOSITE_KEY_SQL = V.COVID_JOINED_SQL
+
 
 def self_join_residual(spark: SparkSession, base_dir: str) -> DataFrame:
     """Self-join on ParcelID with a different-UniqueID residual (address-less rows)."""
     return H.fill_candidates(_housing(spark, base_dir))
 
+SELF_JOIN_RESIDUAL_SQL = H.FILL_CANDIDATES_SQL
+
 
 # -- aggregates --------------------------------------------------------------------------------------
 
@@ -144,6 +189,11 @@ def group_max(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(text_to_whole("total_deaths")).alias("total_death_count")
     )
 
+GROUP_MAX_SQL = f"""
+SELECT location, max({sql_whole('total_deaths')}) AS total_death_count
+FROM covid_deaths GROUP BY location
+"""
+
 
 def group_max_multi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two maxima over (location, population), one over a ratio scaled afterwards."""
@@ -154,6 +204,13 @@ def group_max_multi(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
     )
 
+GROUP_MAX_MULTI_SQL = f"""
+SELECT location, population, max(total_cases) AS highest_infection_count,
+       max(CAST({sql_number('total_cases')} AS DOUBLE) / NULLIF(population, 0)) * 100
+         AS max_population_infection_percentage
+FROM covid_deaths GROUP BY location, population
+"""
+
 
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sums of new cases and deaths per date."""
@@ -161,6 +218,11 @@ def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths")
     )
 
+GROUP_SUM_SQL = """
+SELECT date, sum(new_cases) AS total_cases, sum(new_deaths) AS total_deaths
+FROM covid_deaths GROUP BY date
+"""
+
 
 def global_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sums over the whole table: exactly one row."""
@@ -168,6 +230,8 @@ def global_sum(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths")
     )
 
+GLOBAL_SUM_SQL = "SELECT sum(new_cases) AS total_cases, sum(new_deaths) AS total_deaths FROM covid_deaths"
+
 
 def ratio_of_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """One aggregate divided by another, null on a zero divisor."""
@@ -175,16 +239,25 @@ def ratio_of_sums(spark: SparkSession, base_dir: str) -> DataFrame:
         _percentage(F.sum("new_cases"), F.sum("new_deaths")).alias("death_percentage")
     )
 
+RATIO_OF_SUMS_SQL = f"""
+SELECT date, {sql_pct('sum(new_cases)', 'sum(new_deaths)')} AS death_percentage
+FROM covid_deaths GROUP BY date
+"""
+
 
 def group_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-null values per SoldAsVacant value; the null group counts 0."""
     return H.vacant_counts(_housing(spark, base_dir))
 
+GROUP_COUNT_SQL = H.VACANT_COUNTS_SQL
+
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct output rows (after a grouping they are already distinct)."""
     return H.vacant_counts(_housing(spark, base_dir)).distinct()
 
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT * FROM ({H.VACANT_COUNTS_SQL})"
+
 
 # -- windows ------------------------------------------------------------------------------------------
 
@@ -193,17 +266,33 @@ def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _deaths(spark, base_dir).select("location", "date", "new_cases")
     return running_total(d, "new_cases", ["location"], "date", "running_new_cases")
 
+RUNNING_SUM_SQL = """
+SELECT location, date, new_cases,
+       sum(new_cases) OVER (PARTITION BY location ORDER BY date
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_new_cases
+FROM covid_deaths
+"""
+
 
 def row_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows numbered within the duplicate key by UniqueID."""
     w = Window.partitionBy(*H.DUPLICATE_KEY).orderBy("UniqueID")
     return _housing(spark, base_dir).withColumn("row_num", F.row_number().over(w))
 
+ROW_NUMBER_SQL = """
+SELECT *, row_number() OVER (
+         PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference
+         ORDER BY UniqueID) AS row_num
+FROM housing
+"""
+
 
 def filter_on_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose number within the duplicate key is above 1."""
     return H.find_duplicates(_housing(spark, base_dir))
 
+FILTER_ON_WINDOW_SQL = f"SELECT * FROM ({ROW_NUMBER_SQL}) WHERE row_num > 1"
+
 
 # -- sorts ---------------------------------------------------------------------------------------------
 
@@ -212,16 +301,22 @@ def sort_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
     df = project_columns(spark, base_dir)
     return df.orderBy(df.columns[0], df.columns[1])
 
+SORT_ORDINAL_SQL = PROJECT_COLUMNS_SQL
+
 
 def sort_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted by ParcelID, nulls first."""
     return H.inspect(_housing(spark, base_dir))
 
+SORT_COLUMN_SQL = H.HOUSING_INSPECT_SQL
+
 
 def sort_alias_desc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups ranked by an aggregate's alias, descending."""
     return group_max(spark, base_dir).orderBy(F.desc_nulls_last("total_death_count"))
 
+SORT_ALIAS_DESC_SQL = GROUP_MAX_SQL
+
 
 # -- scalar functions ----------------------------------------------------------------------------------
 
@@ -231,6 +326,10 @@ def cast_float(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "date", "total_cases", text_to_number("total_cases").alias("total_cases_float")
     )
 
+CAST_FLOAT_SQL = f"""
+SELECT location, date, total_cases, {sql_number('total_cases')} AS total_cases_float FROM covid_deaths
+"""
+
 
 def cast_int(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text counts as integers (whole values only)."""
@@ -238,11 +337,18 @@ def cast_int(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "date", "total_deaths", text_to_whole("total_deaths").try_cast("int").alias("total_deaths_int")
     )
 
+CAST_INT_SQL = f"""
+SELECT location, date, total_deaths, TRY_CAST({sql_whole('total_deaths')} AS INTEGER) AS total_deaths_int
+FROM covid_deaths
+"""
+
 
 def convert_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """A timestamp's calendar date."""
     return _housing(spark, base_dir).select("UniqueID", "SaleDate", F.to_date("SaleDate").alias("SaleDateConverted"))
 
+CONVERT_DATE_SQL = "SELECT UniqueID, SaleDate, CAST(SaleDate AS DATE) AS SaleDateConverted FROM housing"
+
 
 def percentage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases as a percentage of population, unrounded."""
@@ -250,6 +356,10 @@ def percentage(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "date", _percentage(text_to_number("total_cases"), "population").alias("pct")
     )
 
+PERCENTAGE_SQL = f"""
+SELECT location, date, {sql_pct(sql_number('total_cases'), 'population')} AS pct FROM covid_deaths
+"""
+
 
 def percentage_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The percentage computed from whole-number decimal(18,0) measures."""
@@ -261,11 +371,23 @@ def percentage_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return d.select("location", "date", "cases", "pop", _percentage("cases", "pop").alias("pct"))
 
+# Numeric text read exactly, then rounded half away from zero to whole numbers.
+PERCENTAGE_DECIMAL_SQL = f"""
+SELECT location, date, cases, pop, {sql_pct('cases', 'pop')} AS pct
+FROM (SELECT location, date,
+             CASE WHEN regexp_full_match(trim(total_cases), '{NUMERIC_TEXT}')
+                  THEN CAST(TRY_CAST(trim(total_cases) AS DECIMAL(38,10)) AS DECIMAL(18,0)) END AS cases,
+             CAST(population AS DECIMAL(18,0)) AS pop
+      FROM covid_deaths)
+"""
+
 
 def null_if(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero daily deaths turned into null."""
     return _deaths(spark, base_dir).select("location", "date", F.nullif(F.col("new_deaths"), F.lit(0.0)).alias("new_deaths"))
 
+NULL_IF_SQL = "SELECT location, date, NULLIF(new_deaths, 0.0) AS new_deaths FROM covid_deaths"
+
 
 def if_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """A missing property address replaced by the owner address."""
@@ -273,11 +395,15 @@ def if_null(spark: SparkSession, base_dir: str) -> DataFrame:
         "UniqueID", F.coalesce("PropertyAddress", "OwnerAddress").alias("address")
     )
 
+IF_NULL_SQL = "SELECT UniqueID, coalesce(PropertyAddress, OwnerAddress) AS address FROM housing"
+
 
 def case_when(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vacancy flag recoded with CASE WHEN."""
     return H.recode_vacant(_housing(spark, base_dir)).select("UniqueID", "SoldAsVacant")
 
+CASE_WHEN_SQL = f"SELECT UniqueID, SoldAsVacant FROM ({H.RECODE_VACANT_SQL})"
+
 
 def char_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """1-based position of the first comma (0 when absent)."""
@@ -285,6 +411,8 @@ def char_index(spark: SparkSession, base_dir: str) -> DataFrame:
         "UniqueID", "PropertyAddress", F.locate(",", F.col("PropertyAddress")).alias("comma_at")
     )
 
+CHAR_INDEX_SQL = "SELECT UniqueID, PropertyAddress, strpos(PropertyAddress, ',') AS comma_at FROM housing"
+
 
 def substring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Street and city from per-row substring bounds."""
@@ -292,6 +420,11 @@ def substring(spark: SparkSession, base_dir: str) -> DataFrame:
         "UniqueID", "PropertyAddress", "PropertySplitAddress", "PropertySplitCity"
     )
 
+SUBSTRING_SQL = f"""
+SELECT UniqueID, PropertyAddress, PropertySplitAddress, PropertySplitCity
+FROM ({H.SPLIT_PROPERTY_ADDRESS_SQL})
+"""
+
 
 def len_trimmed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Address length ignoring trailing spaces."""
@@ -299,6 +432,8 @@ def len_trimmed(spark: SparkSession, base_dir: str) -> DataFrame:
         "UniqueID", "PropertyAddress", trimmed_length("PropertyAddress").alias("address_length")
     )
 
+LEN_TRIMMED_SQL = "SELECT UniqueID, PropertyAddress, length(rtrim(PropertyAddress)) AS address_length FROM housing"
+
 
 def replace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commas in the owner address replaced by dots."""
@@ -306,12 +441,16 @@ def replace(spark: SparkSession, base_dir: str) -> DataFrame:
         "UniqueID", F.replace(F.col("OwnerAddress"), F.lit(","), F.lit(".")).alias("dotted")
     )
 
+REPLACE_SQL = "SELECT UniqueID, replace(OwnerAddress, ',', '.') AS dotted FROM housing"
+
 
 def part_from_right(spark: SparkSession, base_dir: str) -> DataFrame:
     """The owner state: the last dot-separated part after commas become dots."""
     dotted = F.replace(F.col("OwnerAddress"), F.lit(","), F.lit("."))
     return _housing(spark, base_dir).select("UniqueID", _part_from_right(dotted, 1).alias("OwnerSplitState"))
 
+PART_FROM_RIGHT_SQL = f"SELECT UniqueID, OwnerSplitState FROM ({H.SPLIT_OWNER_ADDRESS_SQL})"
+
 
 # -- table mutations ------------------------------------------------------------------------------------
 
@@ -319,24 +458,37 @@ def add_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """An all-null date column appended to the sales."""
     return mutate.add_column(_housing(spark, base_dir), "SaleDateConverted", "date")
 
+ADD_COLUMN_SQL = "SELECT *, CAST(NULL AS DATE) AS SaleDateConverted FROM housing"
+
 
 def update_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The appended column set from each row's SaleDate."""
     h = mutate.add_column(_housing(spark, base_dir), "SaleDateConverted", "date")
     return mutate.update_set(h, "SaleDateConverted", F.to_date("SaleDate"))
 
+UPDATE_SET_SQL = H.STANDARDIZE_DATE_SQL
+
 
 def update_from_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing addresses updated from another sale of the parcel."""
     return mutate.update_from_group(_housing(spark, base_dir), "PropertyAddress", "ParcelID")
 
+UPDATE_FROM_JOIN_SQL = H.FILL_ADDRESS_SQL
+
 
 def delete_where(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales with a zero price deleted; rows where the test is null stay."""
     return mutate.delete_where(_housing(spark, base_dir), F.col("SalePrice") == 0)
 
+DELETE_WHERE_SQL = "SELECT * FROM housing WHERE NOT coalesce(SalePrice = 0, false)"
+
 
 def drop_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unused columns removed after a deduplication."""
     h = keep_first(_housing(spark, base_dir), H.DUPLICATE_KEY, "UniqueID")
     return mutate.drop_columns(h, H.DROPPED)
+
+DROP_COLUMNS_SQL = f"""
+SELECT * EXCLUDE (row_num, OwnerAddress, PropertyAddress, TaxDistrict, SaleDate)
+FROM ({ROW_NUMBER_SQL}) WHERE row_num = 1
+"""
