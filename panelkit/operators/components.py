@@ -10,6 +10,11 @@ chains.  Rounds repeat until no label changes.  Each round's labels are written
 Parquet table below the session's shared checkpoint folder and read back: that cuts
 the lineage, computes each round once, and lets a lost executor recompute at most
 one round.
+
+Only members shared by two or more items can join items, so the rounds run over the
+links of shared members alone; every other item is its own component.  In a sales
+register most owners hold one parcel, so this keeps the iterated graph to a small
+part of the data.
 """
 
 from __future__ import annotations
@@ -39,8 +44,15 @@ def connected_components(memberships: DataFrame, item: str, member: str) -> Data
         root,
         "memberships",
     )
-    links = pairs.filter(F.col(member).isNotNull())
-    labels = pairs.select(item).distinct().select(item, F.col(item).alias("_label"))
+    shared_members = (
+        pairs.filter(F.col(member).isNotNull())
+        .groupBy(member)
+        .agg(F.count(F.lit(1)).alias("_items"))
+        .filter(F.col("_items") >= 2)
+        .select(member)
+    )
+    links = _materialise(pairs.join(shared_members, member).select(item, member), root, "links")
+    labels = links.select(item).distinct().select(item, F.col(item).alias("_label"))
     rounds = 0
     while True:
         rounds += 1
@@ -58,7 +70,9 @@ def connected_components(memberships: DataFrame, item: str, member: str) -> Data
         labels = updated.select(item, F.col("_new").alias("_label"))
         if changed == 0:
             break
-    sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "_label").select(
+    nodes = pairs.select(item).distinct()
+    placed = nodes.join(labels, item, "left").select(item, F.coalesce("_label", item).alias("_label"))
+    sizes = placed.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
+    return placed.join(sizes, "_label").select(
         item, F.col("_label").alias("component"), "component_size"
     )

@@ -1,9 +1,11 @@
 """Queries without an exact SQL statement, checked against brute force or their laws."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.components import connected_components
@@ -81,9 +83,11 @@ def test_connected_components_against_union_find(spark):
     }
 
 
-def test_owner_groups_against_union_find(spark, odd):
-    got = {r.ParcelID: (r.group_id, r.group_size) for r in H.housing_owner_groups(spark, odd).collect()}
-    clean = H.cleaned_sales(spark, odd).select("ParcelID", normalize_name("OwnerName").alias("o")).toPandas()
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_owner_groups_against_union_find(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r.ParcelID: (r.group_id, r.group_size) for r in H.housing_owner_groups(spark, base).collect()}
+    clean = H.cleaned_sales(spark, base).select("ParcelID", normalize_name("OwnerName").alias("o")).toPandas()
     clean = clean[clean.ParcelID.notna()]
     parent = {p: p for p in clean.ParcelID.unique()}
 
