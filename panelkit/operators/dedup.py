@@ -5,7 +5,8 @@ ordering column; exact copies (equal in every column) take consecutive numbers.
 
 Both operators first collapse exact copies with a group-by on every column, which
 Spark partially aggregates before the shuffle, so a group of very many copies never
-travels as individual rows.
+travels as individual rows.  Numbering also splits a large group into blocks of the
+ordering column, so no window partition holds a whole hot group.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -25,20 +27,42 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def number_repeats(df: DataFrame, keys: Sequence[str], order: str, out: str = "row_num") -> DataFrame:
+def number_repeats(
+    df: DataFrame, keys: Sequence[str], order: str, out: str = "row_num", block_bits: int = 20
+) -> DataFrame:
     """All rows numbered above 1 within their group, with the number in ``out``.
 
-    Exact copies are counted first; the numbering window then runs over one row per
-    distinct record of each group, and copies are re-expanded with their numbers.
+    Exact copies are counted first, so numbering runs over one row per distinct
+    record.  When ``order`` is an integer column, each group is cut into blocks of
+    ``2 ** block_bits`` consecutive order values: records are numbered within their
+    block, and a block's offset is the number of rows of the group in earlier blocks,
+    taken from per-block counts.  A group holding a large share of the table is thus
+    numbered by many tasks, none holding more than one block.  Copies are re-expanded
+    with their numbers.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    if isinstance(df.schema[order].dataType, T.IntegralType):
+        # Null order values sort first, so they take a block below every other.
+        block = F.coalesce(F.shiftright(F.col(order).cast("bigint"), block_bits), F.lit(-(2**63)))
+    else:
+        block = F.lit(0).cast("bigint")
+    part = [*keys, "_block"]
+    blocked = distinct.withColumn("_block", block)
+    within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.groupBy(*part)
+        .agg(F.sum("_copies").alias("_in_block"))
+        .select(
+            *[F.col(k).alias(f"_o{n}") for n, k in enumerate(part)],
+            F.coalesce(F.sum("_in_block").over(earlier), F.lit(0)).alias("_offset"),
+        )
     )
-    numbered = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
+    # Null keys group together, so the offsets are matched null-safely.
+    same = [local[k].eqNullSafe(offsets[f"_o{n}"]) for n, k in enumerate(part)]
+    numbered = local.join(offsets, same).withColumn("_before", F.col("_offset") + F.col("_local"))
     first_num = F.greatest(F.col("_before") + 1, F.lit(2))
     last_num = F.col("_before") + F.col("_copies")
     expanded = numbered.filter(last_num >= 2).withColumn(

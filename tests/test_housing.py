@@ -34,3 +34,26 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, odd, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("block_bits", [0, 1, 3, 20])
+def test_numbering_split_into_blocks_matches_brute_force(spark, block_bits):
+    from collections import Counter
+
+    from panelkit.operators.dedup import number_repeats
+
+    # Made-up records: one hot key with many ids, exact copies, null keys, a lone row.
+    rows = [("hot", "a", i) for i in range(1, 40)] + [("hot", "a", 7)] * 3 + [("hot", "a", 30)]
+    rows += [(None, None, 5), (None, None, 2), (None, None, 2), ("x", None, 9), ("solo", "b", 1)]
+    rows += [("hot", "a", -3), ("hot", "a", -4), ("hot", "a", None), (None, None, None)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, id long")
+    got = Counter(tuple(r) for r in number_repeats(df, ["k1", "k2"], "id", block_bits=block_bits).collect())
+    expected = Counter()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    for members in groups.values():
+        for n, r in enumerate(sorted(members, key=lambda r: (r[2] is not None, r[2] or 0)), start=1):
+            if n > 1:
+                expected[(*r, n)] += 1
+    assert got == expected
