@@ -1,17 +1,19 @@
 """Exact medians that aggregate map-side.
 
-``median()``/``percentile()`` keep every distinct value of a group in one buffer, so
-a group holding a large share of the rows lands in one task's memory.  Here an
+``median()``/``percentile()`` keep every value of a group in one buffer, so a group
+holding a large share of the rows lands in one task's memory.  Here an
 approximate-percentile sketch (mergeable, partially aggregated) first brackets the
-middle ranks; only the values inside that narrow bracket, plus a count of the values
-below it, are needed to read off the exact middle values.  A group whose bracket
-misses (the sketch's rank guarantee makes that unexpected) is answered by the exact
-``median`` over that group alone.
+middle ranks.  One grouped count then gives, per group, the number of values below
+the bracket and the multiplicity of each distinct value inside it; a running count
+over those distinct values reads off the exact middle values.  Ties collapse into one
+counted row, so a value repeated throughout a group costs one row, not one per copy.
+A group whose bracket misses (the sketch's rank guarantee makes that unexpected) is
+answered by the exact ``median`` over that group alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,28 +33,36 @@ def exact_median(
         F.count(value).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
     ).select(group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    bracket = rows.join(stats, group, "inner").groupBy(group).agg(
-        F.first("_n").alias("_n"),
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.sort_array(
-            F.collect_list(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), F.col(value)))
-        ).alias("_mid"),
+    v = F.col(value)
+    side = F.when(v < F.col("_lo"), -1).when(v > F.col("_hi"), 1).otherwise(0)
+    counted = (
+        rows.join(stats.select(group, "_lo", "_hi"), group)
+        .withColumn("_side", side)
+        .groupBy(group, "_side", F.when(F.col("_side") == 0, v).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    k1 = F.floor((F.col("_n") + 1) / 2) - F.col("_below")
-    k2 = F.floor(F.col("_n") / 2) + 1 - F.col("_below")
-    size = F.size("_mid")
-    ok = (k1 >= 1) & (k2 <= size)
-    picked = bracket.select(
+    # Ranks run over the values below the bracket, then each distinct value inside.
+    order = Window.partitionBy(group).orderBy("_side", "_v")
+    ranked = counted.select(
         group,
-        F.col("_n").alias(count_name),
-        F.when(
-            ok,
-            (F.element_at("_mid", k1.cast("int")) + F.element_at("_mid", k2.cast("int"))) / 2.0,
-        ).alias(out),
-        ok.alias("_ok"),
+        "_side",
+        "_v",
+        "_c",
+        F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
     )
-    good = picked.filter("_ok").drop("_ok")
-    missed = picked.filter(~F.col("_ok")).select(group)
+    first = F.col("_upto") - F.col("_c") + 1
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    inside = F.col("_side") == 0
+    picked = ranked.groupBy(group).agg(
+        F.first("_n").alias(count_name),
+        F.max(F.when(inside & (first <= k1) & (k1 <= F.col("_upto")), F.col("_v"))).alias("_m1"),
+        F.max(F.when(inside & (first <= k2) & (k2 <= F.col("_upto")), F.col("_v"))).alias("_m2"),
+    )
+    found = F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
+    good = picked.filter(found).select(group, count_name, ((F.col("_m1") + F.col("_m2")) / 2.0).alias(out))
+    missed = picked.filter(~found).select(group)
     exact = (
         rows.join(missed, group, "left_semi")
         .groupBy(group)

@@ -63,10 +63,15 @@ def test_distinct_owners_within_five_percent(spark, odd):
 def test_exact_median_matches_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [("a", float(x)) for x in rng.normal(size=1001)] + [("b", float(x)) for x in rng.integers(0, 5, size=400)]
-    rows += [("c", 1.0), ("c", 2.0)]
+    rows += [("c", 1.0), ("c", 2.0), ("d", 7.0)]
+    # Made-up heavy ties: most of the group equals the median, the rest spread out.
+    rows += [("e", 1.0)] * 900 + [("e", float(x)) for x in rng.normal(size=300)] + [("e", None)] * 5
+    rows += [("f", float(x)) for x in rng.integers(0, 3, size=5000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["count"], r["median"]) for r in exact_median(df, "g", "v").collect()}
-    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    got = {r["g"]: (r["count"], r["median"]) for r in exact_median(df, "g", "v", accuracy=100).collect()}
+    assert got == {r["g"]: (r["count"], r["median"]) for r in exact_median(df, "g", "v").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    assert set(got) == set(pdf.g)
     for g, grp in pdf.groupby("g"):
         assert got[g][0] == len(grp)
         assert math.isclose(got[g][1], float(np.median(grp.v)), rel_tol=1e-12)
