@@ -1,26 +1,35 @@
 """Running vaccination totals kept current as deaths and vaccination rows stream in.
 
 Both tables arrive as streams, in any order.  They are unioned into one stream of
-keyed rows.  Each micro-batch
-
-1. appends its rows to a history store, partitioned by a hash bucket of the location
-   so later reads of a few locations prune to their buckets;
-2. finds the locations it touched and re-computes vaccination progress for exactly
-   those locations from their full history (a late row changes only its own
-   location, from its date on);
-3. writes the recomputed rows of those locations to ``progress/batch_id=n``.
-
-The current table holds, for each location, the rows of the latest batch that
-recomputed it.  A re-run batch rewrites the same history and progress folders.
+keyed rows.  A running total only depends on per-(location, day) figures - the number
+of country rows and the summed doses - and both add up across batches.  Each
+micro-batch
+
+1. appends its rows to a history store and its per-(location, day) partial figures
+   to a daily store, both partitioned by a hash bucket of the location so later reads
+   of a few locations prune to their buckets;
+2. finds, for each location it touched, the earliest day it touched: a late row
+   changes only its own location, and only from its date on;
+3. sums the daily figures of those locations into per-day steps; the steps before
+   the earliest touched day give a carried total, and a running sum over the later
+   steps continues from it;
+4. re-joins only the history rows on or after the earliest touched day and writes
+   them, with their totals, to ``progress/batch_id=n``.
+
+The current table holds, for each location and day, the rows of the latest batch
+that wrote that day.  Rows arriving in date order therefore rewrite only new days.
+A re-run batch rewrites the same history, daily and progress folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.plans.vaccination import vaccination_progress
+from panelkit.functions import percentage
+from panelkit.operators.running import join_on_keys
+from panelkit.plans.vaccination import KEYS, PROGRESS_COLUMNS, dose_count, vaccination_pairs
 from panelkit.session import fresh_location
 from panelkit.sources.tables import COVID_DEATHS, COVID_VACCINATIONS, table_path
 from panelkit.streaming.common import read_batches, read_stream, run, write_batch
@@ -38,6 +47,16 @@ EVENT = T.StructType(
         T.StructField("bucket", T.IntegerType(), True),
     ]
 )
+DAILY = T.StructType(
+    [
+        T.StructField("location", T.StringType(), True),
+        T.StructField("date", T.TimestampNTZType(), True),
+        T.StructField("_n", T.LongType(), True),
+        T.StructField("_nv", T.LongType(), True),
+        T.StructField("_doses", T.DoubleType(), True),
+        T.StructField("bucket", T.IntegerType(), True),
+    ]
+)
 PROGRESS = T.StructType(
     [
         T.StructField("continent", T.StringType(), True),
@@ -82,27 +101,64 @@ def start_running_vaccination_stream(
         read_stream(spark, vaccinations_source, COVID_VACCINATIONS, max_files_per_trigger),
     )
     history_root = f"{output}/history"
+    daily_root = f"{output}/daily"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{history_root}/batch_id={batch_id}")
-        touched = batch.select("location", "bucket").distinct()
+        daily = batch.groupBy("location", "date", "bucket").agg(
+            F.count_if((F.col("side") == "d") & F.col("continent").isNotNull()).alias("_n"),
+            F.count_if(F.col("side") == "v").alias("_nv"),
+            F.sum(F.when(F.col("side") == "v", dose_count())).alias("_doses"),
+        )
+        daily.write.mode("overwrite").partitionBy("bucket").parquet(f"{daily_root}/batch_id={batch_id}")
+        touched = batch.groupBy("location", "bucket").agg(F.min("date").alias("_from"))
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        history = read_batches(spark, history_root, EVENT).filter(F.col("bucket").isin(buckets))
-        history = history.join(touched.select("location"), "location", "left_semi")
-        deaths = history.filter(F.col("side") == "d")
-        vaccinations = history.filter(F.col("side") == "v")
-        write_batch(vaccination_progress(deaths, vaccinations), f"{output}/progress", batch_id)
+        starts = touched.select("location", "_from")
+        figures = (
+            read_batches(spark, daily_root, DAILY)
+            .filter(F.col("bucket").isin(buckets))
+            .join(starts, "location")
+            .groupBy("location", "date", "_from")
+            .agg(F.sum("_n").alias("_n"), F.sum("_nv").alias("_nv"), F.sum("_doses").alias("_doses"))
+        )
+        steps = figures.filter((F.col("_n") > 0) & (F.col("_nv") > 0)).select(
+            "location", "date", "_from", (F.col("_n").cast("double") * F.col("_doses")).alias("_step")
+        )
+        carried = steps.filter(F.col("date") < F.col("_from")).groupBy("location").agg(
+            F.sum("_step").alias("_carried")
+        )
+        upto = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        later = steps.filter(F.col("date") >= F.col("_from")).withColumn("_part", F.sum("_step").over(upto))
+        totals = later.join(carried, "location", "left").select(
+            "location",
+            "date",
+            F.when(
+                F.col("_carried").isNotNull() | F.col("_part").isNotNull(),
+                F.coalesce("_carried", F.lit(0.0)) + F.coalesce("_part", F.lit(0.0)),
+            ).alias("rolling_total_vaccinations"),
+        )
+        history = (
+            read_batches(spark, history_root, EVENT)
+            .filter(F.col("bucket").isin(buckets))
+            .join(starts, "location")
+            .filter(F.col("date") >= F.col("_from"))
+        )
+        pairs = vaccination_pairs(history.filter(F.col("side") == "d"), history.filter(F.col("side") == "v"))
+        rows = join_on_keys(pairs, totals, KEYS).select(*PROGRESS_COLUMNS).withColumn(
+            "population_vaccination_percentage", percentage("rolling_total_vaccinations", "population")
+        )
+        write_batch(rows, f"{output}/progress", batch_id)
 
     run(events.writeStream.foreachBatch(sink), checkpoint, once)
 
 
 def current_progress(spark: SparkSession, output: str) -> DataFrame:
-    """For each location, the rows of the latest batch that recomputed it."""
+    """For each location and day, the rows of the latest batch that wrote that day."""
     log = read_batches(spark, f"{output}/progress", PROGRESS)
-    latest = log.groupBy("location").agg(F.max("batch_id").alias("batch_id"))
-    rows = log.join(latest, ["location", "batch_id"], "left_semi")
+    latest = log.groupBy("location", "date").agg(F.max("batch_id").alias("batch_id"))
+    rows = log.join(latest, ["location", "date", "batch_id"], "left_semi")
     return rows.select(*[f.name for f in PROGRESS.fields])
 
 

@@ -103,13 +103,16 @@ def test_dedup_stream_keeps_lowest_id(spark, odd, scratch):
     assert got.count() == keep_first(h, H.DUPLICATE_KEY, "UniqueID").count()
 
 
-def test_running_vaccination_stream_matches_batch(spark, sf001, scratch):
-    deaths = load_table(spark, sf001, "covid_deaths")
-    vacc = load_table(spark, sf001, "covid_vaccinations")
+@pytest.mark.parametrize("folder,parts", [("sf0.01", 2), ("odd", 3)])
+def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    deaths = load_table(spark, base, "covid_deaths")
+    vacc = load_table(spark, base, "covid_vaccinations")
     dsrc, vsrc = os.path.join(scratch, "d"), os.path.join(scratch, "v")
-    _split_into_files(deaths.withColumn("_k", -F.unix_timestamp("date")), dsrc, "_k", 2)
-    _split_into_files(vacc.withColumn("_k", F.xxhash64("location", "date")), vsrc, "_k", 2)
+    # Deaths arrive newest day first, so most of them are late for their location.
+    _split_into_files(deaths.withColumn("_k", -F.unix_timestamp("date")), dsrc, "_k", parts)
+    _split_into_files(vacc.withColumn("_k", F.xxhash64("location", "date")), vsrc, "_k", parts)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     running_vaccinations.start_running_vaccination_stream(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1, once=True)
     running_vaccinations.start_running_vaccination_stream(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1)
-    assert_same_rows(running_vaccinations.current_progress(spark, out), sf001, V.VACCINATION_PROGRESS_SQL)
+    assert_same_rows(running_vaccinations.current_progress(spark, out), base, V.VACCINATION_PROGRESS_SQL)
