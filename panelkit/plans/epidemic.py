@@ -587,54 +587,40 @@ def doubling_time(deaths: DataFrame) -> DataFrame:
     """For each country row with positive cumulative cases, days since the latest
     earlier row whose count was at most half of it.
 
-    Per (location, day) the smallest count is what decides whether that day can serve
-    as the reference, so the search runs over per-day pre-aggregates: one small
-    pandas frame per location, bounded by the number of days, never by row count.
+    The answer depends only on the distinct (location, day, count) points, so repeated
+    rows are collapsed first by a distributed distinct (combined map-side).  The search
+    then runs per location over those points: one small pandas frame per location,
+    bounded by the number of days times the distinct counts reported per day, never
+    by the row count.  Answers are joined back to every positive row.
     """
     rows = country_rows(deaths).select(
         "location", "date", text_to_number("total_cases").alias("total_cases")
     )
-    per_day = rows.filter(F.col("total_cases").isNotNull()).groupBy("location", "date").agg(
-        F.min("total_cases").alias("min_tc"),
-        F.collect_set("total_cases").alias("tcs"),
-    )
+    points = rows.filter(F.col("total_cases").isNotNull()).select("location", "date", "total_cases").distinct()
 
     def search(pdf):
         import numpy as np
         import pandas as pd
 
-        pdf = pdf.sort_values("date")
-        days = pdf["date"].to_numpy(dtype="datetime64[us]")
-        mins = pdf["min_tc"].to_numpy(dtype="float64")
-        out_loc, out_date, out_tc, out_days = [], [], [], []
-        loc = pdf["location"].iloc[0]
-        for i, (d, tcs) in enumerate(zip(days, pdf["tcs"])):
-            earlier_ok = None
-            for tc in tcs:
-                if not tc > 0:
-                    continue
-                if earlier_ok is None:
-                    earlier_ok = mins[:i]
-                hits = np.nonzero(earlier_ok * 2.0 <= tc)[0]
-                if hits.size:
-                    ref = days[hits[-1]]
-                    gap = int((d.astype("datetime64[D]") - ref.astype("datetime64[D]")).astype(int))
-                else:
-                    gap = None
-                out_loc.append(loc)
-                out_date.append(d)
-                out_tc.append(tc)
-                out_days.append(gap)
+        day_min = pdf.groupby("date", sort=True)["total_cases"].min()
+        days = day_min.index.to_numpy(dtype="datetime64[D]")
+        mins = day_min.to_numpy(dtype="float64")
+        asked = pdf[pdf["total_cases"] > 0]
+        pos = np.searchsorted(days, asked["date"].to_numpy(dtype="datetime64[D]"), side="left")
+        gaps = []
+        for i, tc in zip(pos, asked["total_cases"].to_numpy(dtype="float64")):
+            hits = np.nonzero(mins[:i] * 2.0 <= tc)[0]
+            gaps.append(int((days[i] - days[hits[-1]]).astype(int)) if hits.size else None)
         return pd.DataFrame(
             {
-                "location": pd.Series(out_loc, dtype="object"),
-                "date": pd.Series(out_date, dtype="datetime64[us]"),
-                "total_cases": pd.Series(out_tc, dtype="float64"),
-                "doubling_days": pd.Series(out_days, dtype="Int32"),
+                "location": asked["location"].astype("object"),
+                "date": asked["date"].astype("datetime64[us]"),
+                "total_cases": asked["total_cases"].astype("float64"),
+                "doubling_days": pd.Series(gaps, index=asked.index, dtype="Int32"),
             }
         )
 
-    answers = per_day.groupBy("location").applyInPandas(
+    answers = points.groupBy("location").applyInPandas(
         search,
         "location string, date timestamp_ntz, total_cases double, doubling_days int",
     )
