@@ -22,6 +22,8 @@ aggregates or mergeable sketches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,15 +309,17 @@ def bulk_deeds(deduped: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sales(deduped: DataFrame) -> DataFrame:
-    """Each sale paired with its parcel's previous sale (by SaleDate, then UniqueID)."""
+def repeat_sales(deduped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each sale paired with its parcel's previous sale (by SaleDate, then UniqueID);
+    ``carry`` names columns of the later sale to keep, placed first."""
     rows = deduped.filter(F.col("ParcelID").isNotNull()).select(
-        "ParcelID", "UniqueID", "SaleDate", "SalePrice"
+        *carry, "ParcelID", "UniqueID", "SaleDate", "SalePrice"
     )
     prev = previous_in_group(
         rows, "ParcelID", ["SaleDate", "UniqueID"], ["SalePrice"], F.to_date("SaleDate")
     )
     return prev.filter(F.col("previous_UniqueID").isNotNull()).select(
+        *carry,
         "ParcelID",
         F.col("previous_UniqueID").alias("previous_unique_id"),
         F.col("UniqueID").alias("unique_id"),

@@ -178,6 +178,45 @@ def test_repeat_sales_index_recovers_known_trend(spark):
     assert math.isclose(idx[2016] / idx[2014], 1.1 ** 2, rel_tol=1e-6)
 
 
+def test_price_index_by_city_recovers_each_city_trend(spark):
+    # Made-up repeat sales: one city grows 10% a year, another stays flat, and
+    # address-less sales belong to no city.
+    rows = []
+    uid = 0
+    for city, growth in (("GROWTH CITY", 1.1), ("FLAT TOWN", 1.0)):
+        for parcel in range(20):
+            for y in (2014, 2016, 2019):
+                uid += 1
+                price = 100000.0 * growth ** (y - 2014) * (1 + parcel / 100)
+                rows.append((uid, f"{city[:1]}{parcel}", f"{parcel} MAIN ST, {city.lower()} ", f"{y}-06-01 00:00:00", price))
+    for y in (2015, 2018):
+        uid += 1
+        rows.append((uid, "NOWHERE", None, f"{y}-03-01 00:00:00", 50000.0 * (y - 2013)))
+    df = spark.createDataFrame(
+        rows, "UniqueID long, ParcelID string, PropertyAddress string, s string, SalePrice double"
+    ).select("UniqueID", "ParcelID", "PropertyAddress", F.col("s").cast("timestamp_ntz").alias("SaleDate"), "SalePrice")
+    got = M.repeat_sales_index_by_city(df).collect()
+    assert {r["city"] for r in got} == {"GROWTH CITY", "FLAT TOWN"}
+    idx = {(r["city"], r["period"]): r["index"] for r in got}
+    pairs = {(r["city"], r["period"]): r["pair_count"] for r in got}
+    assert math.isclose(idx[("GROWTH CITY", 2019)] / idx[("GROWTH CITY", 2014)], 1.1 ** 5, rel_tol=1e-6)
+    assert math.isclose(idx[("GROWTH CITY", 2016)] / idx[("GROWTH CITY", 2014)], 1.1 ** 2, rel_tol=1e-6)
+    for y in (2014, 2016, 2019):
+        assert math.isclose(idx[("FLAT TOWN", y)], 100.0, rel_tol=1e-9)
+    assert pairs[("GROWTH CITY", 2014)] == 0 and pairs[("GROWTH CITY", 2019)] == 20
+    # Each city is 100 in the year in which most of its pairs end (the later on a tie).
+    assert math.isclose(idx[("GROWTH CITY", 2019)], 100.0, rel_tol=1e-9)
+
+
+def test_price_index_by_city_runs_on_tables(spark, sf001, odd):
+    for base in (sf001, odd):
+        got = M.housing_price_index_by_city(spark, base)
+        assert got.columns == ["city", "period", "index", "pair_count"]
+        rows = got.collect()
+        assert all(r["index"] > 0 for r in rows)
+        assert len({(r["city"], r["period"]) for r in rows}) == len(rows)
+
+
 def test_building_blocks_run(spark, sf0001):
     names = [n for n in dir(P) if not n.startswith("_") and callable(getattr(P, n))]
     jobs = [getattr(P, n) for n in names if getattr(P, n).__module__ == P.__name__]

@@ -125,3 +125,20 @@ def test_delivery_lag_counts_every_delivery(spark, odd):
     totals = lag.agg(F.sum("valid_lines"), F.sum("bad_lines")).first()
     assert totals[0] == parsed.filter("status = 'valid'").count()
     assert totals[1] == parsed.filter("status = 'invalid'").count()
+
+
+def test_reporting_lag_by_location_matches_brute_force(spark, sf001, odd):
+    for base in (sf001, odd):
+        got = R.covid_reporting_lag_by_location(spark, base).toPandas().set_index("location").sort_index()
+        rows = R.report_rows(R.parse_lines(load_table(spark, base, "deaths_upload_lines"))).toPandas()
+        first = rows.groupby(["location", "date"]).received_at.min().reset_index()
+        first["lag"] = (first.received_at.dt.normalize() - first.date.dt.normalize()).dt.days
+        want = first.groupby("location").lag.agg(["count", "min", "mean", "max"])
+        late = first.assign(late=first.lag > 1).groupby("location").late.sum()
+        assert list(got.index) == sorted(want.index)
+        for loc, w in want.iterrows():
+            g = got.loc[loc]
+            assert g.report_days == w["count"]
+            assert g.min_lag_days == w["min"] and g.max_lag_days == w["max"]
+            assert abs(g.avg_lag_days - w["mean"]) < 1e-9
+            assert g.late_days == late[loc]
