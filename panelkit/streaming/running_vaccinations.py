@@ -19,6 +19,14 @@ micro-batch
 The current table holds, for each location and day, the rows of the latest batch
 that wrote that day.  Rows arriving in date order therefore rewrite only new days.
 A re-run batch rewrites the same history, daily and progress folders.
+
+Every ``compact_every`` batches the daily figures and the progress log are folded
+into one snapshot each (``daily_base/batch_id=n``: the summed figures of batches up
+to n; ``progress_base/batch_id=n``: the current rows as of n), and a marker row is
+written to ``compactions`` last.  Later batches and readers start from the newest
+snapshot and read only the batch folders after it, so the work per batch stays
+bounded by the compaction interval rather than growing with the stream's age.  The
+schedule is fixed by batch id, so a replayed batch rewrites the same snapshot.
 """
 
 from __future__ import annotations
@@ -35,6 +43,7 @@ from panelkit.sources.tables import COVID_DEATHS, COVID_VACCINATIONS, table_path
 from panelkit.streaming.common import read_batches, read_stream, run, write_batch
 
 BUCKETS = 64
+COMPACT_EVERY = 32
 
 EVENT = T.StructType(
     [
@@ -86,6 +95,67 @@ def _events(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return d.unionByName(v).withColumn("bucket", _bucket())
 
 
+MARKER = T.StructType([T.StructField("compacted", T.BooleanType(), True)])
+
+
+def _latest_compaction(spark: SparkSession, output: str, before: int | None = None) -> int | None:
+    """The newest compaction with a batch id below ``before`` (any if None)."""
+    marks = read_batches(spark, f"{output}/compactions", MARKER)
+    if before is not None:
+        marks = marks.filter(F.col("batch_id") < before)
+    return marks.agg(F.max("batch_id")).first()[0]
+
+
+def _since(spark: SparkSession, root: str, schema: T.StructType, base: int | None, upto: int) -> DataFrame:
+    """Batch folders under ``root`` after ``base`` and up to ``upto``; the batch id is
+    a partition column, so other folders are pruned, not read."""
+    rows = read_batches(spark, root, schema).filter(F.col("batch_id") <= upto)
+    return rows if base is None else rows.filter(F.col("batch_id") > base)
+
+
+def _daily_figures(spark: SparkSession, output: str, base: int | None, upto: int) -> DataFrame:
+    """Per-(location, day, bucket) figure rows: the snapshot at ``base`` and the
+    batches after it up to ``upto`` (not yet summed)."""
+    recent = _since(spark, f"{output}/daily", DAILY, base, upto).drop("batch_id")
+    if base is None:
+        return recent
+    return spark.read.schema(DAILY).parquet(f"{output}/daily_base/batch_id={base}").unionByName(recent)
+
+
+def _progress_log(spark: SparkSession, output: str, base: int | None, upto: int | None) -> DataFrame:
+    """Progress rows with the batch that wrote them: the snapshot at ``base`` (its
+    rows all count as written by ``base``) and the batches after it."""
+    log = read_batches(spark, f"{output}/progress", PROGRESS)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if base is None:
+        return log
+    snapshot = spark.read.schema(PROGRESS).parquet(f"{output}/progress_base/batch_id={base}")
+    return snapshot.withColumn("batch_id", F.lit(base).cast("long")).unionByName(
+        log.filter(F.col("batch_id") > base)
+    )
+
+
+def _latest_rows(log: DataFrame) -> DataFrame:
+    """For each location and day, the rows of the latest batch that wrote that day."""
+    latest = log.groupBy("location", "date").agg(F.max("batch_id").alias("batch_id"))
+    rows = log.join(latest, ["location", "date", "batch_id"], "left_semi")
+    return rows.select(*[f.name for f in PROGRESS.fields])
+
+
+def _compact(spark: SparkSession, output: str, base: int | None, batch_id: int) -> None:
+    """Fold the daily figures and the progress log up to ``batch_id`` into snapshots,
+    then mark the compaction done."""
+    daily = _daily_figures(spark, output, base, batch_id).groupBy("location", "date", "bucket").agg(
+        F.sum("_n").alias("_n"), F.sum("_nv").alias("_nv"), F.sum("_doses").alias("_doses")
+    )
+    daily.select(*[f.name for f in DAILY.fields]).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{output}/daily_base/batch_id={batch_id}"
+    )
+    write_batch(_latest_rows(_progress_log(spark, output, base, batch_id)), f"{output}/progress_base", batch_id)
+    write_batch(spark.createDataFrame([(True,)], MARKER), f"{output}/compactions", batch_id)
+
+
 def start_running_vaccination_stream(
     spark: SparkSession,
     deaths_source: str,
@@ -94,6 +164,7 @@ def start_running_vaccination_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Fold the files available under both sources into the running totals."""
     events = _events(
@@ -102,6 +173,8 @@ def start_running_vaccination_stream(
     )
     history_root = f"{output}/history"
     daily_root = f"{output}/daily"
+    if compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{history_root}/batch_id={batch_id}")
@@ -111,13 +184,18 @@ def start_running_vaccination_stream(
             F.sum(F.when(F.col("side") == "v", dose_count())).alias("_doses"),
         )
         daily.write.mode("overwrite").partitionBy("bucket").parquet(f"{daily_root}/batch_id={batch_id}")
+        base = _latest_compaction(spark, output, before=batch_id)
         touched = batch.groupBy("location", "bucket").agg(F.min("date").alias("_from"))
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
+        if buckets:
+            _fold(batch_id, base, touched, buckets)
+        if (batch_id + 1) % compact_every == 0:
+            _compact(spark, output, base, batch_id)
+
+    def _fold(batch_id: int, base: int | None, touched: DataFrame, buckets: list[int]) -> None:
         starts = touched.select("location", "_from")
         figures = (
-            read_batches(spark, daily_root, DAILY)
+            _daily_figures(spark, output, base, batch_id)
             .filter(F.col("bucket").isin(buckets))
             .join(starts, "location")
             .groupBy("location", "date", "_from")
@@ -155,11 +233,9 @@ def start_running_vaccination_stream(
 
 
 def current_progress(spark: SparkSession, output: str) -> DataFrame:
-    """For each location and day, the rows of the latest batch that wrote that day."""
-    log = read_batches(spark, f"{output}/progress", PROGRESS)
-    latest = log.groupBy("location", "date").agg(F.max("batch_id").alias("batch_id"))
-    rows = log.join(latest, ["location", "date", "batch_id"], "left_semi")
-    return rows.select(*[f.name for f in PROGRESS.fields])
+    """For each location and day, the rows of the latest batch that wrote that day,
+    read from the newest compaction and the batches after it."""
+    return _latest_rows(_progress_log(spark, output, _latest_compaction(spark, output), None))
 
 
 def covid_vaccination_running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:

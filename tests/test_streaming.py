@@ -103,8 +103,10 @@ def test_dedup_stream_keeps_lowest_id(spark, odd, scratch):
     assert got.count() == keep_first(h, H.DUPLICATE_KEY, "UniqueID").count()
 
 
-@pytest.mark.parametrize("folder,parts", [("sf0.01", 2), ("odd", 3)])
-def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts):
+@pytest.mark.parametrize(
+    "folder,parts,compact_every", [("sf0.01", 2, 32), ("odd", 3, 1), ("odd", 4, 2)]
+)
+def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts, compact_every):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     deaths = load_table(spark, base, "covid_deaths")
     vacc = load_table(spark, base, "covid_vaccinations")
@@ -113,6 +115,9 @@ def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts)
     _split_into_files(deaths.withColumn("_k", -F.unix_timestamp("date")), dsrc, "_k", parts)
     _split_into_files(vacc.withColumn("_k", F.xxhash64("location", "date")), vsrc, "_k", parts)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    running_vaccinations.start_running_vaccination_stream(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1, once=True)
-    running_vaccinations.start_running_vaccination_stream(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1)
+    run = running_vaccinations.start_running_vaccination_stream
+    run(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1, once=True, compact_every=compact_every)
+    run(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1, compact_every=compact_every)
     assert_same_rows(running_vaccinations.current_progress(spark, out), base, V.VACCINATION_PROGRESS_SQL)
+    if compact_every < parts:
+        assert os.path.isdir(os.path.join(out, "compactions"))
