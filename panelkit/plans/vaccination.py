@@ -332,6 +332,72 @@ SELECT f.location, f.first_vaccination_date,
 FROM f
 """
 
+def vaccination_by_continent(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per continent and day: the doses its joined country rows report that day
+    (``new_vaccinations``), their running total, the continent's population (the sum
+    of its countries' largest reported population) and the total as a percentage of
+    it.
+
+    The continent's running total on a day is the sum over its countries of their
+    running totals carried forward to that day, which equals a running sum of the
+    continent's daily doses.  Both join sides are pre-aggregated per (location, day),
+    the daily doses are summed per (continent, day), and the window holds one row per
+    continent and day - bounded by the calendar, however many rows a country has.
+    """
+    d = country_rows(deaths)
+    d_steps = d.groupBy("continent", *KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    v_steps = vaccinations.groupBy(*KEYS).agg(F.sum(dose_count()).alias("_doses"))
+    daily = (
+        d_steps.join(v_steps, KEYS, "inner")
+        .groupBy("continent", "date")
+        .agg(F.sum(F.col("_n").cast("double") * F.col("_doses")).alias("new_vaccinations"))
+    )
+    running = cumulative_over_steps(daily, "new_vaccinations", ["continent"], "date", "rolling_total_vaccinations")
+    population = (
+        d.groupBy("continent", "location")
+        .agg(F.max("population").alias("_p"))
+        .groupBy("continent")
+        .agg(F.sum("_p").alias("population"))
+    )
+    return (
+        daily.join(running, ["continent", "date"])
+        .join(population, "continent", "left")
+        .select(
+            "continent",
+            "date",
+            "new_vaccinations",
+            "rolling_total_vaccinations",
+            "population",
+            percentage("rolling_total_vaccinations", "population").alias("population_vaccination_percentage"),
+        )
+    )
+
+
+def covid_vaccination_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running vaccination totals per continent and day."""
+    return vaccination_by_continent(
+        load_table(spark, base_dir, "covid_deaths"),
+        load_table(spark, base_dir, "covid_vaccinations"),
+    )
+
+
+VACCINATION_BY_CONTINENT_SQL = f"""
+WITH d AS (SELECT continent, location, date, population FROM covid_deaths WHERE continent IS NOT NULL),
+j AS (SELECT d.continent, d.date, {_DOSES_SQL} AS doses
+      FROM d JOIN covid_vaccinations v ON d.location = v.location AND d.date = v.date),
+daily AS (SELECT continent, date, sum(doses) AS new_vaccinations FROM j GROUP BY continent, date),
+pop AS (SELECT continent, sum(p) AS population
+        FROM (SELECT continent, location, max(population) AS p FROM d GROUP BY continent, location)
+        GROUP BY continent),
+r AS (SELECT continent, date, new_vaccinations,
+             sum(new_vaccinations) OVER (PARTITION BY continent ORDER BY date) AS rolling_total_vaccinations
+      FROM daily)
+SELECT r.continent, r.date, r.new_vaccinations, r.rolling_total_vaccinations, pop.population,
+       r.rolling_total_vaccinations / NULLIF(pop.population, 0) * 100 AS population_vaccination_percentage
+FROM r LEFT JOIN pop ON r.continent = pop.continent
+"""
+
+
 MILESTONE_PERCENTS = [1, 10, 50, 100]
 
 

@@ -86,3 +86,18 @@ def test_timeline_queries_match_reference_sql(spark, sf001, odd):
         assert_same_rows(V.covid_first_vaccination_date(spark, base), base, V.FIRST_VACCINATION_DATE_SQL)
         assert_same_rows(V.covid_vaccination_milestones(spark, base), base, V.VACCINATION_MILESTONES_SQL)
         assert_same_rows(V.covid_vaccination_latest(spark, base), base, V.VACCINATION_LATEST_SQL)
+
+
+def test_vaccination_by_continent_matches_reference_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_same_rows(V.covid_vaccination_by_continent(spark, base), base, V.VACCINATION_BY_CONTINENT_SQL)
+
+
+def test_continent_total_is_the_sum_of_carried_country_totals(spark, sf001):
+    progress = V.covid_vaccination_progress(spark, sf001).toPandas()
+    by_continent = V.covid_vaccination_by_continent(spark, sf001).toPandas()
+    last = progress.sort_values("date").groupby(["continent", "location"]).rolling_total_vaccinations.last()
+    want = last.groupby(level="continent").sum(min_count=1)
+    got = by_continent.sort_values("date").groupby("continent").rolling_total_vaccinations.last()
+    for continent, total in want.items():
+        assert abs(got[continent] - total) <= 1e-6 * max(1.0, abs(total))
