@@ -162,6 +162,73 @@ def test_forecast_and_clusters_shape(spark, sf001):
     assert c.count() == locs
 
 
+def _forecast_by_pandas(deaths, horizon, damping):
+    rows = deaths[deaths.continent.notna()].copy()
+    rows["day"] = rows.date.dt.normalize()
+    daily = rows.groupby(["location", "day"]).new_deaths.mean().reset_index()
+    out = {}
+    for loc, g in daily.groupby("location"):
+        last = g.day.max()
+        age = (last - g.day).dt.days
+        level = g.new_deaths[age < 7].mean()
+        before = g.new_deaths[(age >= 7) & (age < 14)].mean()
+        trend = 0.0 if pd.isna(level) or pd.isna(before) else (level - before) / 7.0
+        base = 0.0 if pd.isna(level) else level
+        for h in range(1, horizon + 1):
+            damped = (1 - damping ** h) / (1 - damping) * damping
+            out[(loc, last + pd.Timedelta(days=h))] = max(base + trend * damped, 0.0)
+    return out
+
+
+def test_forecast_matches_brute_force(spark, sf001, odd):
+    for base in (sf001, odd):
+        deaths = E._deaths(spark, base)
+        want = _forecast_by_pandas(deaths.toPandas(), M.FORECAST_DAYS, 0.9)
+        got = M.death_forecast(deaths).collect()
+        assert len(got) == len(want)
+        for r in got:
+            w = want[(r.location, pd.Timestamp(r.forecast_date))]
+            assert math.isclose(r.predicted_new_deaths, w, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_forecast_tracks_made_up_series(spark):
+    # Made-up panel: one country flat at 5 deaths a day, one rising by 1 a day.
+    rows = []
+    for d in range(60):
+        rows.append(("Flatland", "Europe", d, 5.0))
+        rows.append(("Riseland", "Europe", d, float(d)))
+    df = spark.createDataFrame(rows, "location string, continent string, d int, new_deaths double").select(
+        "location", "continent",
+        F.expr("timestamp_ntz'2021-01-01 00:00:00' + make_interval(0, 0, 0, d)").alias("date"), "new_deaths",
+    )
+    got = {(r.location, r.horizon_days): r.predicted_new_deaths for r in M.death_forecast(df, horizon=14).collect()}
+    assert all(math.isclose(got[("Flatland", h)], 5.0) for h in range(1, 15))
+    rising = [got[("Riseland", h)] for h in range(1, 15)]
+    assert rising[0] > 56.0 and all(b > a for a, b in zip(rising, rising[1:]))
+    # Damping bounds the extrapolated rise: at most the trend times d / (1 - d).
+    assert rising[-1] < 56.0 + 1.0 * 0.9 / 0.1
+
+
+def test_clusters_separate_made_up_wave_shapes(spark):
+    # Made-up panel over one year: three countries with a spring wave and three with
+    # an autumn wave, each of a different size.
+    rows = []
+    for n, loc in enumerate(["A1", "A2", "A3", "B1", "B2", "B3"]):
+        early = loc.startswith("A")
+        for d in range(365):
+            month = d // 31
+            wave = (month in (2, 3)) if early else (month in (9, 10))
+            rows.append((loc, "Europe", d, (100.0 * (n + 1)) if wave else 1.0))
+    df = spark.createDataFrame(rows, "location string, continent string, d int, new_cases double").select(
+        "location", "continent",
+        F.expr("timestamp_ntz'2021-01-01 00:00:00' + make_interval(0, 0, 0, d)").alias("date"), "new_cases",
+    )
+    got = {r.location: r.cluster for r in M.location_clusters(df, k=2).collect()}
+    assert got["A1"] == got["A2"] == got["A3"]
+    assert got["B1"] == got["B2"] == got["B3"]
+    assert got["A1"] != got["B1"]
+
+
 def test_repeat_sales_index_recovers_known_trend(spark):
     # Made-up repeat sales: prices grow 10% a year exactly.
     rows = []
