@@ -28,9 +28,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def number_repeats(
-    df: DataFrame, keys: Sequence[str], order: str, out: str = "row_num", block_bits: int = 20
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str = "row_num",
+    block_bits: int = 20,
+    first: int = 2,
 ) -> DataFrame:
-    """All rows numbered above 1 within their group, with the number in ``out``.
+    """All rows numbered ``first`` or above within their group, with the number in
+    ``out`` (by default the repeats: every row but a group's first).
 
     Exact copies are counted first, so numbering runs over one row per distinct
     record.  When ``order`` is an integer column, each group is cut into blocks of
@@ -63,9 +69,9 @@ def number_repeats(
     # Null keys group together, so the offsets are matched null-safely.
     same = [local[k].eqNullSafe(offsets[f"_o{n}"]) for n, k in enumerate(part)]
     numbered = local.join(offsets, same).withColumn("_before", F.col("_offset") + F.col("_local"))
-    first_num = F.greatest(F.col("_before") + 1, F.lit(2))
+    first_num = F.greatest(F.col("_before") + 1, F.lit(first))
     last_num = F.col("_before") + F.col("_copies")
-    expanded = numbered.filter(last_num >= 2).withColumn(
+    expanded = numbered.filter(last_num >= first).withColumn(
         "_num", F.explode(F.sequence(first_num, last_num))
     )
     return expanded.select(*cols, F.col("_num").cast("int").alias(out))

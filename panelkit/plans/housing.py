@@ -55,8 +55,12 @@ def _housing(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- cleaning steps ----------------------------------------------------------------------
 
 def inspect(h: DataFrame) -> DataFrame:
-    """Every row ordered by ParcelID (null first), for reviewing a parcel's sales."""
-    return h.orderBy(F.asc_nulls_first("ParcelID"))
+    """Every row ordered by ParcelID (null first), for reviewing a parcel's sales.
+
+    UniqueID breaks ties: a global sort range-partitions on the whole sort key, so a
+    parcel holding a large share of the sales is spread over several tasks instead of
+    landing in one."""
+    return h.orderBy(F.asc_nulls_first("ParcelID"), F.asc_nulls_first("UniqueID"))
 
 
 def standardize_date(h: DataFrame) -> DataFrame:
@@ -74,7 +78,8 @@ def fill_candidates(h: DataFrame) -> DataFrame:
 
     The output is inherently (missing rows x parcel rows) per parcel; it is a
     diagnostic.  Only address-less rows form the probe side, and adaptive execution
-    splits a skewed parcel's join partition across tasks.
+    splits a skewed parcel's join partition across tasks.  The final sort also orders
+    by both sales' UniqueIDs, so its range partitioning can split a large parcel.
     """
     a = h.filter(F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()).select(
         F.col("ParcelID"), F.col("PropertyAddress"), F.col("UniqueID").alias("_aid")
@@ -87,13 +92,13 @@ def fill_candidates(h: DataFrame) -> DataFrame:
     pairs = a.join(
         b, (a["ParcelID"] == b["DonorParcelID"]) & (a["_aid"] != b["_bid"]), "inner"
     )
-    return pairs.select(
+    return pairs.orderBy("ParcelID", "_aid", "_bid").select(
         "ParcelID",
         "PropertyAddress",
         "DonorParcelID",
         "DonorAddress",
         F.coalesce("PropertyAddress", "DonorAddress").alias("FilledAddress"),
-    ).orderBy("ParcelID")
+    )
 
 
 def fill_address(h: DataFrame) -> DataFrame:
@@ -139,8 +144,15 @@ def recode_vacant(h: DataFrame) -> DataFrame:
 
 
 def find_duplicates(h: DataFrame) -> DataFrame:
-    """Sales repeating a lower-numbered sale on the duplicate key, with row_num."""
-    return number_repeats(h, DUPLICATE_KEY, "UniqueID").orderBy(F.asc_nulls_first("PropertyAddress"))
+    """Sales repeating a lower-numbered sale on the duplicate key, with row_num,
+    ordered by PropertyAddress (null first); parcel, UniqueID and number break ties so
+    the sort can split an address shared by many sales."""
+    return number_repeats(h, DUPLICATE_KEY, "UniqueID").orderBy(
+        F.asc_nulls_first("PropertyAddress"),
+        F.asc_nulls_first("ParcelID"),
+        F.asc_nulls_first("UniqueID"),
+        "row_num",
+    )
 
 
 def remove_duplicates(h: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ larger analyses in ``panelkit.plans`` are compositions of the same operations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import (
@@ -22,7 +22,7 @@ from panelkit.functions import (
 )
 from panelkit.functions.numbers import NUMERIC_TEXT
 from panelkit.operators import mutate
-from panelkit.operators.dedup import keep_first
+from panelkit.operators.dedup import keep_first, number_repeats
 from panelkit.operators.running import running_total
 from panelkit.plans import housing as H
 from panelkit.plans import vaccination as V
@@ -275,9 +275,11 @@ FROM covid_deaths
 
 
 def row_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows numbered within the duplicate key by UniqueID."""
-    w = Window.partitionBy(*H.DUPLICATE_KEY).orderBy("UniqueID")
-    return _housing(spark, base_dir).withColumn("row_num", F.row_number().over(w))
+    """Rows numbered within the duplicate key by UniqueID.
+
+    Numbered in blocks of UniqueID with per-block offsets rather than by one window
+    over each key, so a key shared by a large share of the rows spreads over tasks."""
+    return number_repeats(_housing(spark, base_dir), H.DUPLICATE_KEY, "UniqueID", first=1)
 
 ROW_NUMBER_SQL = """
 SELECT *, row_number() OVER (

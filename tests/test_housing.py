@@ -57,3 +57,19 @@ def test_numbering_split_into_blocks_matches_brute_force(spark, block_bits):
             if n > 1:
                 expected[(*r, n)] += 1
     assert got == expected
+
+
+def _nulls_first_sorted(values):
+    keys = [(v is not None, v if v is not None else "") for v in values]
+    return all(a <= b for a, b in zip(keys, keys[1:]))
+
+
+def test_sorted_outputs_keep_their_order(spark, odd):
+    # Several output partitions, so order must hold across them as well as within.
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        assert _nulls_first_sorted([r.ParcelID for r in H.housing_inspect(spark, odd).collect()])
+        assert _nulls_first_sorted([r.ParcelID for r in H.housing_fill_candidates(spark, odd).collect()])
+        assert _nulls_first_sorted([r.PropertyAddress for r in H.housing_find_duplicates(spark, odd).collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
