@@ -7,7 +7,9 @@ micro-batch
 
 1. appends its rows to a history store and its per-(location, day) partial figures
    to a daily store, both partitioned by a hash bucket of the location so later reads
-   of a few locations prune to their buckets;
+   of a few locations prune to their buckets; the history is also partitioned by
+   calendar month, so the re-join in step 4 reads only months from the earliest
+   touched day on - for rows arriving roughly in date order, only recent months;
 2. finds, for each location it touched, the earliest day it touched: a late row
    changes only its own location, and only from its date on;
 3. sums the daily figures of those locations into per-day steps; the steps before
@@ -56,6 +58,7 @@ EVENT = T.StructType(
         T.StructField("bucket", T.IntegerType(), True),
     ]
 )
+HISTORY = T.StructType([*EVENT.fields, T.StructField("month", T.DateType(), True)])
 DAILY = T.StructType(
     [
         T.StructField("location", T.StringType(), True),
@@ -177,7 +180,9 @@ def start_running_vaccination_stream(
         raise ValueError("compact_every must be at least 1")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{history_root}/batch_id={batch_id}")
+        batch.withColumn("month", F.trunc(F.to_date("date"), "month")).write.mode("overwrite").partitionBy(
+            "bucket", "month"
+        ).parquet(f"{history_root}/batch_id={batch_id}")
         daily = batch.groupBy("location", "date", "bucket").agg(
             F.count_if((F.col("side") == "d") & F.col("continent").isNotNull()).alias("_n"),
             F.count_if(F.col("side") == "v").alias("_nv"),
@@ -217,9 +222,13 @@ def start_running_vaccination_stream(
                 F.coalesce("_carried", F.lit(0.0)) + F.coalesce("_part", F.lit(0.0)),
             ).alias("rolling_total_vaccinations"),
         )
+        # One scalar, the earliest touched month, turns into a partition filter.
+        since = touched.agg(F.min("_from")).first()[0]
+        stored = read_batches(spark, history_root, HISTORY).filter(F.col("bucket").isin(buckets))
+        if since is not None:
+            stored = stored.filter(F.col("month") >= F.lit(since.replace(day=1).date()))
         history = (
-            read_batches(spark, history_root, EVENT)
-            .filter(F.col("bucket").isin(buckets))
+            stored.drop("month")
             .join(starts, "location")
             .filter(F.col("date") >= F.col("_from"))
         )
