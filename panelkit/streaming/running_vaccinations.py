@@ -24,8 +24,11 @@ A re-run batch rewrites the same history, daily and progress folders.
 
 Every ``compact_every`` batches the daily figures and the progress log are folded
 into one snapshot each (``daily_base/batch_id=n``: the summed figures of batches up
-to n; ``progress_base/batch_id=n``: the current rows as of n), and a marker row is
-written to ``compactions`` last.  Later batches and readers start from the newest
+to n; ``progress_base/batch_id=n``: the current rows as of n), the history rows of
+the batches since the previous compaction are rewritten as one segment
+(``history_segments/batch_id=n``, one file per bucket and month; older segments are
+left as they are, so each row is rewritten once), and a marker row is written to
+``compactions`` last.  Later batches and readers start from the newest
 snapshot and read only the batch folders after it, so the work per batch stays
 bounded by the compaction interval rather than growing with the stream's age.  The
 schedule is fixed by batch id, so a replayed batch rewrites the same snapshot.
@@ -125,6 +128,16 @@ def _daily_figures(spark: SparkSession, output: str, base: int | None, upto: int
     return spark.read.schema(DAILY).parquet(f"{output}/daily_base/batch_id={base}").unionByName(recent)
 
 
+def _history(spark: SparkSession, output: str, base: int | None, upto: int) -> DataFrame:
+    """History rows: the segments written by compactions up to ``base`` and the batch
+    folders after it up to ``upto``."""
+    recent = _since(spark, f"{output}/history", HISTORY, base, upto).drop("batch_id")
+    if base is None:
+        return recent
+    segments = read_batches(spark, f"{output}/history_segments", HISTORY)
+    return segments.filter(F.col("batch_id") <= base).drop("batch_id").unionByName(recent)
+
+
 def _progress_log(spark: SparkSession, output: str, base: int | None, upto: int | None) -> DataFrame:
     """Progress rows with the batch that wrote them: the snapshot at ``base`` (its
     rows all count as written by ``base``) and the batches after it."""
@@ -156,6 +169,10 @@ def _compact(spark: SparkSession, output: str, base: int | None, batch_id: int)
         f"{output}/daily_base/batch_id={batch_id}"
     )
     write_batch(_latest_rows(_progress_log(spark, output, base, batch_id)), f"{output}/progress_base", batch_id)
+    segment = _since(spark, f"{output}/history", HISTORY, base, batch_id).drop("batch_id")
+    segment.repartition("bucket", "month").write.mode("overwrite").partitionBy("bucket", "month").parquet(
+        f"{output}/history_segments/batch_id={batch_id}"
+    )
     write_batch(spark.createDataFrame([(True,)], MARKER), f"{output}/compactions", batch_id)
 
 
@@ -224,7 +241,7 @@ def start_running_vaccination_stream(
         )
         # One scalar, the earliest touched month, turns into a partition filter.
         since = touched.agg(F.min("_from")).first()[0]
-        stored = read_batches(spark, history_root, HISTORY).filter(F.col("bucket").isin(buckets))
+        stored = _history(spark, output, base, batch_id).filter(F.col("bucket").isin(buckets))
         if since is not None:
             stored = stored.filter(F.col("month") >= F.lit(since.replace(day=1).date()))
         history = (

@@ -120,4 +120,5 @@ def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts,
     run(spark, dsrc, vsrc, out, cp, max_files_per_trigger=1, compact_every=compact_every)
     assert_same_rows(running_vaccinations.current_progress(spark, out), base, V.VACCINATION_PROGRESS_SQL)
     if compact_every < parts:
-        assert os.path.isdir(os.path.join(out, "compactions"))
+        for folder in ("compactions", "daily_base", "progress_base", "history_segments"):
+            assert os.path.isdir(os.path.join(out, folder))
