@@ -1,4 +1,15 @@
-"""Shared pieces of the streaming jobs: sources, batch-folder sinks and readers."""
+"""Shared pieces of the streaming jobs: sources, batch-folder sinks and readers, and
+the compaction of change logs.
+
+A stream that emits changed keys writes each micro-batch to ``log/batch_id=n``; the
+current table resolves the log (e.g. the latest row per key).  Every ``every``
+batches the log up to that batch is resolved once and written as
+``snapshots/batch_id=n``, then a marker row goes to ``compactions/batch_id=n``.
+Readers and later batches start from the newest marked snapshot and read only the
+log folders after it, so reading the current table does not grow with the number of
+batches.  The schedule is fixed by batch id, so a replayed batch rewrites the same
+snapshot.
+"""
 
 from __future__ import annotations
 
@@ -74,3 +85,61 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
     """For each key, the values written by the latest batch (grouped maximum)."""
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
+
+
+MARKER = T.StructType([T.StructField("compacted", T.BooleanType(), True)])
+DEFAULT_COMPACT_EVERY = 32
+
+
+def latest_compaction(spark: SparkSession, output: str, before: int | None = None) -> int | None:
+    """The newest marked compaction under ``output`` with a batch id below ``before``
+    (any if None)."""
+    marks = read_batches(spark, f"{output}/compactions", MARKER)
+    if before is not None:
+        marks = marks.filter(F.col("batch_id") < before)
+    return marks.agg(F.max("batch_id")).first()[0]
+
+
+def mark_compaction(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Record that the compaction at ``batch_id`` is complete (written last)."""
+    write_batch(spark.createDataFrame([(True,)], MARKER), f"{output}/compactions", batch_id)
+
+
+def log_since(
+    spark: SparkSession, output: str, schema: T.StructType, base: int | None, upto: int | None = None
+) -> DataFrame:
+    """The change log from the snapshot at ``base`` on: the snapshot's rows, tagged
+    with batch id ``base``, and the log folders after it (up to ``upto``)."""
+    log = read_batches(spark, f"{output}/log", schema)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if base is None:
+        return log
+    snapshot = spark.read.schema(schema).parquet(f"{output}/snapshots/batch_id={base}")
+    return snapshot.withColumn("batch_id", F.lit(base).cast("long")).unionByName(
+        log.filter(F.col("batch_id") > base)
+    )
+
+
+def compact_log(
+    spark: SparkSession,
+    output: str,
+    schema: T.StructType,
+    batch_id: int,
+    every: int,
+    resolve: Callable[[DataFrame], DataFrame],
+) -> None:
+    """At every ``every``-th batch, write the resolved log as a snapshot and mark it."""
+    if (batch_id + 1) % every != 0:
+        return
+    base = latest_compaction(spark, output, before=batch_id)
+    current = resolve(log_since(spark, output, schema, base, batch_id))
+    write_batch(current.select(*[f.name for f in schema.fields]), f"{output}/snapshots", batch_id)
+    mark_compaction(spark, output, batch_id)
+
+
+def read_current(
+    spark: SparkSession, output: str, schema: T.StructType, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The current table: the resolved log from the newest snapshot on."""
+    return resolve(log_since(spark, output, schema, latest_compaction(spark, output)))

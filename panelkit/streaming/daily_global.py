@@ -3,8 +3,9 @@
 A streaming aggregation keeps per-date sums of new cases and deaths over country
 rows in the state store (no watermark: a row for an old date updates that date,
 however late).  In update mode each micro-batch emits the dates it changed, with
-their full totals, into ``batch_id=n``; the current table takes, per date, the
-totals of the latest batch.  State holds one row per date.
+their full totals, into ``log/batch_id=n``; the current table takes, per date, the
+totals of the latest batch.  State holds one row per date.  The log is compacted
+every ``compact_every`` batches (see ``panelkit.streaming.common``).
 """
 
 from __future__ import annotations
@@ -16,7 +17,15 @@ from pyspark.sql import types as T
 from panelkit.functions import percentage
 from panelkit.session import fresh_location
 from panelkit.sources.tables import COVID_DEATHS, table_path
-from panelkit.streaming.common import latest_per_key, read_batches, read_stream, run, write_batch
+from panelkit.streaming.common import (
+    DEFAULT_COMPACT_EVERY,
+    compact_log,
+    latest_per_key,
+    read_current,
+    read_stream,
+    run,
+    write_batch,
+)
 
 TOTALS = T.StructType(
     [
@@ -34,6 +43,7 @@ def start_daily_global_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = False,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Fold the panel files available under ``source`` into the per-date totals."""
     rows = read_stream(spark, source, COVID_DEATHS, max_files_per_trigger)
@@ -44,15 +54,19 @@ def start_daily_global_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("date", "total_cases", "total_deaths"), output, batch_id)
+        write_batch(batch.select("date", "total_cases", "total_deaths"), f"{output}/log", batch_id)
+        compact_log(spark, output, TOTALS, batch_id, compact_every, _latest_totals)
 
     run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
 
 
+def _latest_totals(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["date"], ["total_cases", "total_deaths"])
+
+
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current per-date totals with the cases-to-deaths percentage."""
-    log = read_batches(spark, output, TOTALS)
-    latest = latest_per_key(log, ["date"], ["total_cases", "total_deaths"])
+    latest = read_current(spark, output, TOTALS, _latest_totals)
     return latest.withColumn("death_percentage", percentage("total_cases", "total_deaths"))
 
 

@@ -45,10 +45,17 @@ from panelkit.operators.running import join_on_keys
 from panelkit.plans.vaccination import KEYS, PROGRESS_COLUMNS, dose_count, vaccination_pairs
 from panelkit.session import fresh_location
 from panelkit.sources.tables import COVID_DEATHS, COVID_VACCINATIONS, table_path
-from panelkit.streaming.common import read_batches, read_stream, run, write_batch
+from panelkit.streaming.common import (
+    DEFAULT_COMPACT_EVERY,
+    latest_compaction,
+    mark_compaction,
+    read_batches,
+    read_stream,
+    run,
+    write_batch,
+)
 
 BUCKETS = 64
-COMPACT_EVERY = 32
 
 EVENT = T.StructType(
     [
@@ -101,17 +108,6 @@ def _events(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return d.unionByName(v).withColumn("bucket", _bucket())
 
 
-MARKER = T.StructType([T.StructField("compacted", T.BooleanType(), True)])
-
-
-def _latest_compaction(spark: SparkSession, output: str, before: int | None = None) -> int | None:
-    """The newest compaction with a batch id below ``before`` (any if None)."""
-    marks = read_batches(spark, f"{output}/compactions", MARKER)
-    if before is not None:
-        marks = marks.filter(F.col("batch_id") < before)
-    return marks.agg(F.max("batch_id")).first()[0]
-
-
 def _since(spark: SparkSession, root: str, schema: T.StructType, base: int | None, upto: int) -> DataFrame:
     """Batch folders under ``root`` after ``base`` and up to ``upto``; the batch id is
     a partition column, so other folders are pruned, not read."""
@@ -173,7 +169,7 @@ def _compact(spark: SparkSession, output: str, base: int | None, batch_id: int)
     segment.repartition("bucket", "month").write.mode("overwrite").partitionBy("bucket", "month").parquet(
         f"{output}/history_segments/batch_id={batch_id}"
     )
-    write_batch(spark.createDataFrame([(True,)], MARKER), f"{output}/compactions", batch_id)
+    mark_compaction(spark, output, batch_id)
 
 
 def start_running_vaccination_stream(
@@ -184,7 +180,7 @@ def start_running_vaccination_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = False,
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Fold the files available under both sources into the running totals."""
     events = _events(
@@ -206,7 +202,7 @@ def start_running_vaccination_stream(
             F.sum(F.when(F.col("side") == "v", dose_count())).alias("_doses"),
         )
         daily.write.mode("overwrite").partitionBy("bucket").parquet(f"{daily_root}/batch_id={batch_id}")
-        base = _latest_compaction(spark, output, before=batch_id)
+        base = latest_compaction(spark, output, before=batch_id)
         touched = batch.groupBy("location", "bucket").agg(F.min("date").alias("_from"))
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         if buckets:
@@ -261,7 +257,7 @@ def start_running_vaccination_stream(
 def current_progress(spark: SparkSession, output: str) -> DataFrame:
     """For each location and day, the rows of the latest batch that wrote that day,
     read from the newest compaction and the batches after it."""
-    return _latest_rows(_progress_log(spark, output, _latest_compaction(spark, output), None))
+    return _latest_rows(_progress_log(spark, output, latest_compaction(spark, output), None))
 
 
 def covid_vaccination_running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:

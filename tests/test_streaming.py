@@ -78,26 +78,31 @@ def test_report_stream_replays_a_failed_batch_once(spark, odd, scratch):
     assert _rows(report_lines.stream_rows(spark, out)) == _rows(R.report_rows(parsed))
 
 
-def test_daily_global_stream_with_late_rows(spark, odd, scratch):
+@pytest.mark.parametrize("compact_every", [32, 2])
+def test_daily_global_stream_with_late_rows(spark, odd, scratch, compact_every):
     deaths = load_table(spark, odd, "covid_deaths")
     src = os.path.join(scratch, "src")
     # Newest dates first, so older dates arrive late.
     _split_into_files(deaths.withColumn("_k", -F.unix_timestamp("date")), src, "_k", 4)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    daily_global.start_daily_global_stream(spark, src, out, cp, max_files_per_trigger=1, once=True)
-    daily_global.start_daily_global_stream(spark, src, out, cp, max_files_per_trigger=1)
+    start = daily_global.start_daily_global_stream
+    start(spark, src, out, cp, max_files_per_trigger=1, once=True, compact_every=compact_every)
+    start(spark, src, out, cp, max_files_per_trigger=1, compact_every=compact_every)
+    assert os.path.isdir(os.path.join(out, "snapshots")) == (compact_every < 4)
     got = daily_global.current_totals(spark, out)
     assert_same_rows(got, odd, E.GLOBAL_DAILY_SQL)
 
 
-def test_dedup_stream_keeps_lowest_id(spark, odd, scratch):
+@pytest.mark.parametrize("compact_every", [32, 2])
+def test_dedup_stream_keeps_lowest_id(spark, odd, scratch, compact_every):
     h = load_table(spark, odd, "housing")
     src = os.path.join(scratch, "src")
     # Highest UniqueIDs first: lower ids arrive later and replace survivors.
     _split_into_files(h.withColumn("_k", -F.col("UniqueID")), src, "_k", 3)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    dedup.start_dedup_stream(spark, src, out, cp, max_files_per_trigger=1, once=True)
-    dedup.start_dedup_stream(spark, src, out, cp, max_files_per_trigger=1)
+    dedup.start_dedup_stream(spark, src, out, cp, max_files_per_trigger=1, once=True, compact_every=compact_every)
+    dedup.start_dedup_stream(spark, src, out, cp, max_files_per_trigger=1, compact_every=compact_every)
+    assert os.path.isdir(os.path.join(out, "snapshots")) == (compact_every < 3)
     got = dedup.current_survivors(spark, out)
     assert_same_rows(got, odd, H.REMOVE_DUPLICATES_NO_FILL_SQL)
     assert got.count() == keep_first(h, H.DUPLICATE_KEY, "UniqueID").count()
