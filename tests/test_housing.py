@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.plans import housing as H
+from panelkit.sources.tables import load_table
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -73,3 +75,49 @@ def test_sorted_outputs_keep_their_order(spark, odd):
         assert _nulls_first_sorted([r.PropertyAddress for r in H.housing_find_duplicates(spark, odd).collect()])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def _bag(df):
+    return sorted((tuple((x is None, str(x)) for x in r) for r in df.collect()))
+
+
+def test_cleaning_steps_are_idempotent_and_ignore_partitioning(spark, odd):
+    h = load_table(spark, odd, "housing")
+    shuffled = h.repartition(7, F.rand(seed=3))
+    for step in (H.fill_address, H.recode_vacant, H.remove_duplicates, H.clean):
+        once = step(h)
+        assert _bag(step(shuffled)) == _bag(once), step.__name__
+        if step is not H.clean:
+            assert _bag(step(once)) == _bag(once), step.__name__
+
+
+def test_fill_keeps_rows_and_existing_addresses(spark, odd):
+    h = load_table(spark, odd, "housing")
+    filled = H.fill_address(h)
+    assert filled.count() == h.count()
+    before = h.filter(F.col("PropertyAddress").isNotNull()).select("UniqueID", "PropertyAddress")
+    after = filled.select("UniqueID", F.col("PropertyAddress").alias("filled"))
+    kept = before.join(after, "UniqueID").filter(F.col("PropertyAddress") != F.col("filled"))
+    assert kept.count() == 0
+    # Repeating the candidate search after the fill finds no donor for a missing address.
+    assert H.fill_candidates(filled).filter(F.col("DonorAddress").isNotNull()).count() == 0
+
+
+def test_split_rebuilds_addresses_and_recode_leaves_no_flags(spark, odd):
+    h = load_table(spark, odd, "housing")
+    split = H.split_property_address(h).filter(F.col("PropertyAddress").contains(","))
+    rebuilt = F.concat(F.col("PropertySplitAddress"), F.lit(","), F.col("PropertySplitCity"))
+    assert split.filter(~rebuilt.eqNullSafe(F.col("PropertyAddress"))).count() == 0
+    recoded = H.recode_vacant(h)
+    assert recoded.count() == h.count()
+    left = recoded.filter(F.upper(F.rtrim("SoldAsVacant")).isin("Y", "N")).count()
+    assert left == 0
+
+
+def test_duplicate_search_and_removal_partition_the_input(spark, odd):
+    filled = H.fill_address(load_table(spark, odd, "housing"))
+    repeats = H.find_duplicates(filled).drop("row_num")
+    kept = H.remove_duplicates(filled)
+    assert repeats.count() + kept.count() == filled.count()
+    assert _bag(repeats.unionByName(kept)) == _bag(filled)
+    assert H.find_duplicates(kept).count() == 0
