@@ -101,3 +101,23 @@ def test_continent_total_is_the_sum_of_carried_country_totals(spark, sf001):
     got = by_continent.sort_values("date").groupby("continent").rolling_total_vaccinations.last()
     for continent, total in want.items():
         assert abs(got[continent] - total) <= 1e-6 * max(1.0, abs(total))
+
+
+def test_three_forms_agree_on_whole_number_rows(spark, sf001):
+    # Progress computed directly, through the typed staging table and through the view
+    # agree on the shared columns wherever the measures are whole numbers (the staged
+    # form stores decimal(18,0)).
+    cols = ["location", "date", "rolling_total_vaccinations"]
+    direct = V.covid_vaccination_progress(spark, sf001)
+    whole = direct.filter(
+        (F.col("rolling_total_vaccinations") == F.round("rolling_total_vaccinations"))
+        & (F.col("population") == F.round("population"))
+    ).select(*cols)
+    staged = V.covid_vaccination_staged(spark, sf001).select(
+        "location", "date", F.col("rolling_total_vaccinations").cast("double").alias("rolling_total_vaccinations")
+    )
+    view = V.covid_vaccination_view(spark, sf001).select(*cols)
+    assert whole.count() > 0
+    assert whole.exceptAll(staged).count() == 0
+    assert whole.exceptAll(view).count() == 0
+    assert view.count() == direct.count() == staged.count()
