@@ -9,6 +9,12 @@ Readers and later batches start from the newest marked snapshot and read only th
 log folders after it, so reading the current table does not grow with the number of
 batches.  The schedule is fixed by batch id, so a replayed batch rewrites the same
 snapshot.
+
+An append-only store (``store/batch_id=n``, e.g. parsed rows) is folded the same way,
+but without resolving: the batch folders since the previous compaction are
+rewritten once as ``store_segments/batch_id=n`` and older segments stay as they are,
+so every row is rewritten once and the number of folders to list shrinks by the
+compaction interval.
 """
 
 from __future__ import annotations
@@ -143,3 +149,41 @@ def read_current(
 ) -> DataFrame:
     """The current table: the resolved log from the newest snapshot on."""
     return resolve(log_since(spark, output, schema, latest_compaction(spark, output)))
+
+
+def append_log(
+    spark: SparkSession, output: str, store: str, schema: T.StructType, base: int | None, upto: int | None = None
+) -> DataFrame:
+    """The rows of append-only ``store``: its segments folded up to ``base`` and its
+    batch folders after ``base`` (up to ``upto``)."""
+    recent = read_batches(spark, f"{output}/{store}", schema)
+    if upto is not None:
+        recent = recent.filter(F.col("batch_id") <= upto)
+    if base is not None:
+        recent = recent.filter(F.col("batch_id") > base)
+    recent = recent.drop("batch_id")
+    if base is None:
+        return recent
+    segments = read_batches(spark, f"{output}/{store}_segments", schema)
+    return segments.filter(F.col("batch_id") <= base).drop("batch_id").unionByName(recent)
+
+
+def fold_segment(
+    spark: SparkSession,
+    output: str,
+    store: str,
+    schema: T.StructType,
+    base: int | None,
+    batch_id: int,
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Rewrite ``store``'s batch folders after ``base`` up to ``batch_id`` as one
+    segment.  A rebalance lets adaptive execution size the files and split a value of
+    ``partition_by`` that holds many rows over several writers."""
+    recent = read_batches(spark, f"{output}/{store}", schema).filter(F.col("batch_id") <= batch_id)
+    if base is not None:
+        recent = recent.filter(F.col("batch_id") > base)
+    writer = recent.drop("batch_id").hint("rebalance", *partition_by).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{output}/{store}_segments/batch_id={batch_id}")

@@ -47,6 +47,8 @@ from panelkit.session import fresh_location
 from panelkit.sources.tables import COVID_DEATHS, COVID_VACCINATIONS, table_path
 from panelkit.streaming.common import (
     DEFAULT_COMPACT_EVERY,
+    append_log,
+    fold_segment,
     latest_compaction,
     mark_compaction,
     read_batches,
@@ -124,16 +126,6 @@ def _daily_figures(spark: SparkSession, output: str, base: int | None, upto: int
     return spark.read.schema(DAILY).parquet(f"{output}/daily_base/batch_id={base}").unionByName(recent)
 
 
-def _history(spark: SparkSession, output: str, base: int | None, upto: int) -> DataFrame:
-    """History rows: the segments written by compactions up to ``base`` and the batch
-    folders after it up to ``upto``."""
-    recent = _since(spark, f"{output}/history", HISTORY, base, upto).drop("batch_id")
-    if base is None:
-        return recent
-    segments = read_batches(spark, f"{output}/history_segments", HISTORY)
-    return segments.filter(F.col("batch_id") <= base).drop("batch_id").unionByName(recent)
-
-
 def _progress_log(spark: SparkSession, output: str, base: int | None, upto: int | None) -> DataFrame:
     """Progress rows with the batch that wrote them: the snapshot at ``base`` (its
     rows all count as written by ``base``) and the batches after it."""
@@ -165,10 +157,7 @@ def _compact(spark: SparkSession, output: str, base: int | None, batch_id: int)
         f"{output}/daily_base/batch_id={batch_id}"
     )
     write_batch(_latest_rows(_progress_log(spark, output, base, batch_id)), f"{output}/progress_base", batch_id)
-    segment = _since(spark, f"{output}/history", HISTORY, base, batch_id).drop("batch_id")
-    segment.repartition("bucket", "month").write.mode("overwrite").partitionBy("bucket", "month").parquet(
-        f"{output}/history_segments/batch_id={batch_id}"
-    )
+    fold_segment(spark, output, "history", HISTORY, base, batch_id, ("bucket", "month"))
     mark_compaction(spark, output, batch_id)
 
 
@@ -237,7 +226,9 @@ def start_running_vaccination_stream(
         )
         # One scalar, the earliest touched month, turns into a partition filter.
         since = touched.agg(F.min("_from")).first()[0]
-        stored = _history(spark, output, base, batch_id).filter(F.col("bucket").isin(buckets))
+        stored = append_log(spark, output, "history", HISTORY, base, batch_id).filter(
+            F.col("bucket").isin(buckets)
+        )
         if since is not None:
             stored = stored.filter(F.col("month") >= F.lit(since.replace(day=1).date()))
         history = (

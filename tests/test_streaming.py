@@ -34,20 +34,23 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_report_stream_resumes_and_matches_batch(spark, odd, scratch):
+@pytest.mark.parametrize("compact_every", [32, 2])
+def test_report_stream_resumes_and_matches_batch(spark, odd, scratch, compact_every):
     lines = load_table(spark, odd, "deaths_upload_lines")
     src = os.path.join(scratch, "src")
     _split_into_files(lines, src, "received_at", 4)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    report_lines.start_report_stream(spark, src, out, cp, max_files_per_trigger=1, once=True)
+    start = report_lines.start_report_stream
+    start(spark, src, out, cp, max_files_per_trigger=1, once=True, compact_every=compact_every)
     first = report_lines.stream_rows(spark, out).count()
-    report_lines.start_report_stream(spark, src, out, cp, max_files_per_trigger=1)
+    start(spark, src, out, cp, max_files_per_trigger=1, compact_every=compact_every)
+    assert os.path.isdir(os.path.join(out, "rows_segments")) == (compact_every < 4)
     parsed = R.parse_lines(lines)
     assert first < R.report_rows(parsed).count()
     assert _rows(report_lines.stream_rows(spark, out)) == _rows(R.report_rows(parsed))
     assert _rows(report_lines.stream_quarantine(spark, out)) == _rows(R.quarantined_lines(parsed))
     # A restart with nothing new changes nothing.
-    report_lines.start_report_stream(spark, src, out, cp, max_files_per_trigger=1)
+    start(spark, src, out, cp, max_files_per_trigger=1, compact_every=compact_every)
     assert report_lines.stream_rows(spark, out).count() == R.report_rows(parsed).count()
 
 
