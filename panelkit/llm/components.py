@@ -9,6 +9,7 @@ leave the cluster.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,22 @@ def component_roots(links: DataFrame) -> DataFrame:
         before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def ties(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and the smallest node that each reaches, from links ``ends`` (two rows).
+
+    One task's many links become one tie per node, which joins the same nodes.
+    """
+    nodes, at = np.unique(ends, return_inverse=True)
+    at = at.reshape(ends.shape)
+    root = np.arange(len(nodes))
+    while len(nodes):
+        lowest = root.copy()
+        np.minimum.at(lowest, at[0], root[at[1]])
+        np.minimum.at(lowest, at[1], root[at[0]])
+        lowest = lowest[lowest]
+        if (lowest == root).all():
+            break
+        root = lowest
+    return nodes, nodes[root]

@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import component_roots
+from panelkit.llm.components import component_roots, ties
 from panelkit.llm.storage import read_table, written
 
-NEAREST = 12
+NEAREST = 16
 BLOCK = 2000
 MAX_PIVOTS = 16_384
 
@@ -87,19 +87,9 @@ def _linked_in(block: pd.DataFrame, threshold: float, shared: int) -> pd.DataFra
         keep[part] = (count >= shared) & (first == pivot)  # a pair counts in one of its lists only
     ends = np.stack([nodes_a[i[keep]], nodes_b[j[keep]]])
     copies = np.stack([right["copies"].to_numpy()[j[keep]], left["copies"].to_numpy()[i[keep]]])
-    nodes, at = np.unique(ends, return_inverse=True)
-    at = at.reshape(ends.shape)
-    n_links = np.bincount(at.ravel(), copies.ravel(), len(nodes)).astype(np.int64)
-    root = np.arange(len(nodes))
-    while len(nodes):
-        lowest = root.copy()
-        np.minimum.at(lowest, at[0], root[at[1]])
-        np.minimum.at(lowest, at[1], root[at[0]])
-        lowest = lowest[lowest]
-        if (lowest == root).all():
-            break
-        root = lowest
-    return pd.DataFrame({"node": nodes, "n_links": n_links, "tie": nodes[root]})
+    nodes, roots = ties(ends)
+    n_links = np.bincount(np.searchsorted(nodes, ends).ravel(), copies.ravel(), len(nodes)).astype(np.int64)
+    return pd.DataFrame({"node": nodes, "n_links": n_links, "tie": roots})
 
 
 def find_similar(vectors: DataFrame, threshold: float = 0.9, shared: int = 2) -> DataFrame:
@@ -120,18 +110,18 @@ def find_similar(vectors: DataFrame, threshold: float = 0.9, shared: int = 2) ->
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("vector")),
         "distinct-vectors",
     )
-    counts, ties = [], []
+    counts, tied = [], []
     for (length,) in distinct.select(F.size("vector")).distinct().collect():
         found = _links(distinct.filter(F.size("vector") == length), threshold, shared)
         counts.append(found.groupBy("node").agg(F.sum("n_links").alias("others")))
-        ties.append(found.filter("node != tie").select(F.col("node").alias("a"), F.col("tie").alias("b")))
+        tied.append(found.filter("node != tie").select(F.col("node").alias("a"), F.col("tie").alias("b")))
     groups = distinct.select("k1", "k2", "node", "copies")
     if not counts:
         placed = groups.select("k1", "k2", "node", "copies", F.lit(0).alias("others"), F.col("node").alias("root"))
     else:
         for k in range(1, len(counts)):
-            counts[0], ties[0] = counts[0].union(counts[k]), ties[0].union(ties[k])
-        placed = groups.join(counts[0].groupBy("node").agg(F.sum("others").alias("others")), "node", "left").join(component_roots(ties[0]), "node", "left")
+            counts[0], tied[0] = counts[0].union(counts[k]), tied[0].union(tied[k])
+        placed = groups.join(counts[0].groupBy("node").agg(F.sum("others").alias("others")), "node", "left").join(component_roots(tied[0]), "node", "left")
     component = F.coalesce("root", "node", "vec_id")
     return keyed.select("vec_id", "k1", "k2").join(placed, ["k1", "k2"], "left").select(
         "vec_id",
