@@ -8,15 +8,17 @@ may be similar enough are confirmed on their full shingle sets.
 
 Equal sets are one node from the start, so a text copied a million times costs one
 row.  Candidates come in two steps.  First every set is paired with the smallest
-document of each of its buckets, which joins most of a group through few pairs.  Then,
-only in buckets that still hold several components, the sets outside the smallest one
-are paired with all sets of other components.  No link between components is missed,
-and a bucket that is already joined emits nothing.
+document of each of its buckets, which joins most of a group through few pairs.  Then
+only buckets that still hold several components are searched for links between them.
+In a small bucket the sets outside the smallest component are paired with those of other
+components.  A large bucket is cut into blocks, and each pair of blocks is compared in
+one task that returns one tie per linked set, never the pairs.  Both ways compare all
+sets of different components, so no link between components is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import component_roots
+from panelkit.llm.components import component_roots, ties
 from panelkit.llm.storage import read_table, written
 
 SHINGLE = 5
@@ -36,6 +38,8 @@ _random = np.random.default_rng(20240229)
 MULTIPLIERS = _random.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)
 MIXERS = _random.integers(1, 2**63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Buckets of more members are compared in blocks.
+SMALL_BUCKET, BLOCK = 32, 500
 SIGNATURE = "digest binary, n_shingles long, bands array<long>, planes array<long>"
 
 
@@ -106,6 +110,92 @@ def _estimated_similarity(left: Column, right: Column) -> Column:
     return (1 - different / MINIMA - chance) / (1 - chance)
 
 
+def _full_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, _set``: the shingle hashes of the given documents only."""
+
+    @F.pandas_udf("binary")
+    def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda text: shingle_set(text).tobytes())
+
+    return written(texts.join(nodes.distinct(), "node").select("node", full_set("text").alias("_set")), "shingle-sets")
+
+
+def _intersections(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Exact intersection sizes of all pairs of sets, by products of membership columns."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sizes = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), width):
+        columns = shared[at : at + width]
+        sides = []
+        for sets in (left, right):
+            member = np.zeros((len(sets), len(columns)), np.float32)
+            for row, one in enumerate(sets):
+                part = one[np.searchsorted(one, columns[0]) : np.searchsorted(one, columns[-1], "right")]
+                place = np.searchsorted(columns, part)
+                member[row, place[columns[place] == part]] = 1
+            sides.append(member)
+        sizes += sides[0] @ sides[1].T
+    return sizes
+
+
+def _apart(block: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """Both sides of a pair of blocks and which of their rows are in different components."""
+    left, right = (block[block["side"] == block[end]] for end in ("low", "high"))
+    return left, right, left["root"].to_numpy()[:, None] != right["root"].to_numpy()[None, :]
+
+
+def _tied(left: pd.DataFrame, right: pd.DataFrame, linked: np.ndarray) -> pd.DataFrame:
+    i, j = np.nonzero(linked)
+    nodes, roots = ties(np.stack([left["node"].to_numpy()[i], right["node"].to_numpy()[j]]))
+    return pd.DataFrame({"a": nodes, "b": roots})
+
+
+def _maybe_similar(block: pd.DataFrame, threshold: int) -> pd.DataFrame:
+    """Ties between documents of different components whose signatures are close."""
+    left, right, apart = _apart(block)
+    words = -(-MINIMA // 64)
+    a, b = (np.stack(rows["planes"]).reshape(-1, 1, BITS, words) for rows in (left, right))
+    unequal = np.zeros((len(left), len(right), words), np.int64)
+    for bit in range(BITS):
+        unequal |= a[:, :, bit] ^ b[:, :, bit].swapaxes(0, 1)
+    agreement = 1 - np.bitwise_count(unequal).sum(axis=2, dtype=np.int64) / MINIMA
+    estimate = (agreement - 2.0**-BITS) / (1 - 2.0**-BITS)
+    return _tied(left, right, apart & (estimate >= threshold / 100 - MARGIN))
+
+
+def _similar(block: pd.DataFrame, threshold: int) -> pd.DataFrame:
+    """Ties between documents of different components whose full sets are similar."""
+    left, right, apart = _apart(block)
+    a, b = ([np.frombuffer(s, np.uint64) for s in rows["_set"]] for rows in (left, right))
+    shared = _intersections(a, b).astype(np.int64)
+    union = np.array([len(s) for s in a])[:, None] + np.array([len(s) for s in b])[None, :] - shared
+    return _tied(left, right, apart & (100 * shared >= threshold * union))
+
+
+def _compared(rows: DataFrame, group: str, compare: Callable[[pd.DataFrame, int], pd.DataFrame], threshold: int) -> DataFrame:
+    """Ties ``a, b`` found by ``compare`` within each ``group``, one task per pair of blocks."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+    sides = rows.join(sizes, group).withColumn("side", F.pmod(F.xxhash64("node"), F.col("_blocks").cast("long")).cast("int"))
+    sides = sides.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    pairs = sides.withColumns({"low": F.least("side", "_other"), "high": F.greatest("side", "_other")}).drop("_other", "_blocks")
+    found = pairs.groupBy(group, "low", "high").applyInPandas(lambda block: compare(block, threshold), "a long, b long")
+    return written(found.filter("a != b").distinct(), "duplicate-ties")
+
+
+def _links_in_large_buckets(placed: DataFrame, groups: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Ties between components that share a large bucket.
+
+    Documents with close signatures form clusters first, so each full set is sent to
+    its one cluster and not to every bucket.
+    """
+    signed = placed.select("bucket", "node", "root").join(groups.select("node", "planes"), "node")
+    clusters = component_roots(_compared(signed, "bucket", _maybe_similar, threshold)).withColumnRenamed("root", "cluster")
+    clusters = clusters.union(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
+    members = written(clusters.join(placed.select("node", "root").distinct(), "node"), "clusters")
+    return _compared(members.join(_full_sets(members.select("node"), texts), "node"), "cluster", _similar, threshold)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
@@ -120,11 +210,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: i
     )
     likely = written(likely.select("a", "b"), "likely-duplicates")
 
-    @F.pandas_udf("binary")
-    def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda text: shingle_set(text).tobytes())
-
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def compare(a: bytes, b: bytes) -> bool:
@@ -134,8 +219,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: i
 
         return pd.Series([compare(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = written(texts.join(needed, "node").select("node", full_set("text").alias("_set")), "shingle-sets")
+    full = _full_sets(likely.select("a").union(likely.select("b")).toDF("node"), texts)
     both = likely.join(full.withColumnsRenamed({"node": "a", "_set": "_sa"}), "a").join(
         full.withColumnsRenamed({"node": "b", "_set": "_sb"}), "b"
     )
@@ -169,14 +253,17 @@ def find_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     roots = component_roots(links)
 
     placed = crowded.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = written(placed.join(mixed.select("bucket", "low"), "bucket"), "mixed-buckets")
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"))
+    mixed = mixed.filter("low < high").select("bucket", "low", "members")
+    placed = written(placed.join(mixed, "bucket"), "mixed-buckets")
+    in_blocks = _links_in_large_buckets(placed.filter(F.col("members") > SMALL_BUCKET), groups, texts, threshold)
+    placed = placed.filter(F.col("members") <= SMALL_BUCKET)
     outside = placed.filter("root > low").select("bucket", F.col("node").alias("a"), F.col("root").alias("_ra"))
     others = placed.select("bucket", F.col("node").alias("b"), F.col("root").alias("_rb"))
     across = outside.join(others, "bucket").filter("_rb < _ra").select("a", "b")
     tried = crowded.select(F.col("hub").alias("b"), F.col("node").alias("a")).distinct()
     more = _confirmed(across.distinct().join(tried, ["a", "b"], "left_anti"), groups, texts, threshold)
-    roots = component_roots(links.union(more))
+    roots = component_roots(links.union(more).union(in_blocks))
 
     copies = signed.select("doc_id", "digest", "n_shingles").join(groups.select("digest", "node"), "digest", "left")
     component = F.coalesce("root", "node", "doc_id")
