@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number, optionally written with a zero fraction such as '12.0'.
+
+# A whole number without exponent, for stating the rule in SQL.
 WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 
@@ -30,14 +31,14 @@ def text_to_number(c: str | Column, empty_as: float | None = 0.0) -> Column:
 
 
 def text_to_whole(c: str | Column, empty_as: int | None = 0) -> Column:
-    """Text to bigint for whole values ('12', '12.0', ' 12'); '' -> ``empty_as``.
+    """Text to bigint for whole values ('12', '12.0', ' 12', '1.5E+06'); '' -> ``empty_as``.
 
     A fractional value such as '12.5', non-numeric text and null give null.
     """
     t = F.trim(_col(c))
     empty = F.lit(empty_as).cast("bigint")
-    digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t == "", empty).when(t.rlike(WHOLE_TEXT), digits.try_cast("bigint"))
+    exact = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,18)"))
+    return F.when(t == "", empty).when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
 def text_to_decimal(c: str | Column, precision: int = 18, scale: int = 0) -> Column:

@@ -20,11 +20,10 @@ from pyspark.sql import types as T
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per group of equal ``keys`` (nulls equal): the row with the lowest
-    ``order``.  A single aggregation with map-side combine; no window."""
-    cols = df.columns
-    packed = F.struct(F.col(order), *[F.col(c) for c in cols if c != order])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
+    ``order``.  Each task keeps one row per key before the shuffle, and columns that the
+    caller doesn't use are not read."""
+    first = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn("_place", F.row_number().over(first)).filter("_place = 1").drop("_place")
 
 
 def number_repeats(

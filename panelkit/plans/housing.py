@@ -195,7 +195,7 @@ def price_quantiles(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def distinct_owners_approx(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct owners per city (HyperLogLog++), exact sale counts."""
-    rows = _with_city(cleaned).withColumn("_owner", normalize_name("OwnerName")).filter(
+    rows = _with_city(cleaned).withColumn("_owner", F.coalesce(normalize_name("OwnerName"), F.lit(""))).filter(
         F.col("OwnerName").isNotNull()
     )
     return rows.groupBy("city").agg(

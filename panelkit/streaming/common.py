@@ -80,7 +80,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

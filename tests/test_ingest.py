@@ -4,6 +4,7 @@ import io
 import pandas as pd
 from pyspark.sql import functions as F
 
+from panelkit.functions.numbers import text_to_whole
 from panelkit.plans import uploads as U
 from panelkit.sources import ingest as I
 from panelkit.sources import reports as R
@@ -86,6 +87,9 @@ def test_report_parser_quoting(spark):
         "X5,Asia,Bad,2022-11-02,ten,5,1,0,0",
         "iso_code,continent,location,date,population,total_cases,new_cases,total_deaths,new_deaths",
         "",
+        ",Asia,Plain,2022-11-02,10,5,1,0,0",
+        f'X9,Asia,"{"long, " * 20_000}",2022-11-02,10,5,1,0,0',
+        f'X10,Asia,"{"long, " * 20_000},2022-11-02,10,5,1,0,0',
     ]
     df = spark.createDataFrame(
         [("f", i + 1, s) for i, s in enumerate(lines)], "file_name string, line_no int, line string"
@@ -94,6 +98,16 @@ def test_report_parser_quoting(spark):
     assert out[1].status == "valid" and out[1].location == 'Doe, "Big" Town'
     assert out[2].status == "valid" and out[2].location == "Plain" and out[2].total_cases is None
     assert [out[i].status for i in (3, 4, 5, 6, 7)] == ["invalid", "invalid", "invalid", "skipped", "skipped"]
+    assert out[8].status == "valid" and out[8].location == "Plain"
+    assert out[9].status == "valid" and out[9].location == "long, " * 20_000
+    assert out[10].status == "invalid"
+
+
+def test_whole_numbers_are_read_by_value(spark):
+    texts = ["1.5E+06", "12.5", " 12.0", "1e3", "", "n/a", None, "99999999999999999999", "-3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.n for r in df.select("i", text_to_whole("t").alias("n")).orderBy("i").collect()]
+    assert found == [1500000, None, 12, 1000, 0, None, None, None, -3]
 
 
 def test_panel_upsert_against_pandas(spark, odd):

@@ -68,3 +68,11 @@ def test_window_check_tells_partitioned_from_unpartitioned(spark):
     per_key = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))
     assert unpartitioned_windows(one_task)
     assert not unpartitioned_windows(per_key)
+
+
+def test_deduplication_reads_only_the_columns_used(spark, sf001):
+    from panelkit.plans import housing
+
+    plan = housing.housing_monthly_volume(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("OwnerAddress" in line or "YearBuilt" in line for line in schemas)
