@@ -68,12 +68,13 @@ def _sampled(labels: DataFrame, most: int) -> DataFrame:
     return usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
 
 
-def learn_toxic_words(labelled: DataFrame, prior_share: float = 0.05, min_z: float = 3.0, min_score: float = 1.0, max_words: int = 20_000) -> ToxicWords:
+def learn_toxic_words(labelled: DataFrame, prior_share: float = 0.05, min_z: float = 3.5, min_score: float = 1.0, max_words: int = 20_000) -> ToxicWords:
     """Score words from ``text`` and a boolean ``toxic``.
 
     A word counts once per document, so one that a single text repeats doesn't stand out.
     ``prior_share`` is the weight of the Dirichlet prior as a share of all counts.  Words
-    need log-odds of ``min_score`` and ``min_z`` standard errors; the ``max_words`` most
+    need log-odds of ``min_score`` and a signed root of the likelihood ratio of ``min_z``,
+    which also judges the few uses in a rarer language rightly; the ``max_words`` most
     significant ones are kept, which bounds the model.
     """
 
@@ -99,7 +100,13 @@ def learn_toxic_words(labelled: DataFrame, prior_share: float = 0.05, min_z: flo
     expected = (F.col("y") + F.col("n")) * prior_share
     y, n = F.col("y") + expected, F.col("n") + expected
     log_odds = F.log(y / (all_y + prior - y)) - F.log(n / (all_n + prior - n))
-    scored = counts.select("word", "y", "n", log_odds.alias("score"), (log_odds / F.sqrt(1 / y + 1 / n)).alias("z"))
+    share = all_y / (all_y + all_n)
+    uses = F.col("y") + F.col("n")
+    surprise = F.col("y") * F.log(F.greatest("y", F.lit(1)) / (uses * share)) + F.col("n") * F.log(
+        F.greatest("n", F.lit(1)) / (uses * (1 - share))
+    )
+    z = F.signum(log_odds) * F.sqrt(2 * F.greatest(surprise, F.lit(0.0)))
+    scored = counts.select("word", "y", "n", log_odds.alias("score"), z.alias("z"))
     chosen = scored.filter((F.col("z") >= min_z) & (F.col("score") >= min_score)).orderBy(F.desc("z"), "word").limit(max_words).collect()
     toxic_share = min(0.5, sum(r["y"] for r in chosen) / all_y)
     clean_share = min(0.5, sum(r["n"] for r in chosen) / all_n)

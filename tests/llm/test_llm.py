@@ -155,6 +155,15 @@ def test_toxicity_carries_over_to_unlabelled_documents(spark):
     assert all(scored[i] == int(i % 5 == 0) for i in range(400)) and scored[400] == scored[401] == 0
 
 
+def test_toxic_words_of_a_rarer_language_stand_out(spark):
+    # Made up: 300 texts in one language, 40 in another with five toxic ones.
+    rng = np.random.default_rng(9)
+    common = [(words(rng, 30) + (" vile" if i % 5 == 0 else ""), i % 5 == 0) for i in range(300)]
+    rare = [(words(rng, 30) + (" feo" if i < 5 else ""), i < 5) for i in range(40)]
+    learned = toxicity.learn_toxic_words(spark.createDataFrame(common + rare, "text string, toxic boolean"))
+    assert set(learned.scores) == {"vile", "feo"}
+
+
 def test_packing_loses_nothing(spark):
     vocabulary = open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8").read()
     encoder = tokens.Encoder(vocabulary)
