@@ -32,6 +32,12 @@ def _deaths(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "covid_deaths")
 
 
+def matching_countries(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Country rows, or only those whose location matches a LIKE pattern, ignoring case."""
+    rows = country_rows(deaths)
+    return rows if pattern is None else rows.filter(like_ignore_case("location", pattern))
+
+
 # -- daily series ---------------------------------------------------------------------
 
 def country_series(deaths: DataFrame) -> DataFrame:
@@ -78,11 +84,11 @@ SELECT * FROM ({DEATH_PERCENTAGE_SQL}) WHERE location ILIKE '{DEFAULT_SEARCH_PAT
 """
 
 
-def infection_percentage(deaths: DataFrame) -> DataFrame:
+def infection_percentage(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
     """Cumulative cases as a percentage of population per country and day."""
     pct = percentage(text_to_number("total_cases"), "population")
     return (
-        country_rows(deaths)
+        matching_countries(deaths, pattern)
         .select(
             "location", "date", "population", "total_cases",
             pct.alias("population_infection_percentage"),
@@ -100,7 +106,7 @@ FROM covid_deaths WHERE continent IS NOT NULL
 
 # -- peaks and rankings ----------------------------------------------------------------
 
-def peak_infection(deaths: DataFrame, numeric_count: bool = False) -> DataFrame:
+def peak_infection(deaths: DataFrame, numeric_count: bool = False, pattern: str | None = None) -> DataFrame:
     """Countries ranked by their highest share of population infected.
 
     ``highest_infection_count`` compares the stored text (so '9' beats '100') unless
@@ -112,7 +118,7 @@ def peak_infection(deaths: DataFrame, numeric_count: bool = False) -> DataFrame:
     else:
         count = F.max("total_cases")
     return (
-        country_rows(deaths)
+        matching_countries(deaths, pattern)
         .groupBy("location", "population")
         .agg(
             count.alias("highest_infection_count"),
@@ -144,10 +150,10 @@ def _max_deaths():
     return F.max(text_to_whole("total_deaths"))
 
 
-def deaths_by_country(deaths: DataFrame) -> DataFrame:
+def deaths_by_country(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
     """Countries ranked by their highest cumulative death count."""
     return (
-        country_rows(deaths)
+        matching_countries(deaths, pattern)
         .groupBy("location")
         .agg(_max_deaths().try_cast("int").alias("total_death_count"))
         .orderBy(F.desc_nulls_last("total_death_count"))
@@ -280,11 +286,11 @@ def _sums(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def global_daily(deaths: DataFrame) -> DataFrame:
+def global_daily(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
     """World new cases and deaths per day from country rows, with the cases-to-deaths
     percentage as the source computes it (cases / deaths * 100)."""
     return (
-        _sums(country_rows(deaths), "date")
+        _sums(matching_countries(deaths, pattern), "date")
         .withColumn("death_percentage", percentage("total_cases", "total_deaths"))
         .orderBy("date")
     )
@@ -297,9 +303,9 @@ FROM covid_deaths WHERE continent IS NOT NULL GROUP BY date
 """
 
 
-def global_total(deaths: DataFrame) -> DataFrame:
+def global_total(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
     """World totals over all days from country rows, as exactly one row."""
-    return _sums(country_rows(deaths)).withColumn(
+    return _sums(matching_countries(deaths, pattern)).withColumn(
         "death_percentage", percentage("total_cases", "total_deaths")
     )
 
@@ -653,9 +659,9 @@ def covid_death_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
     return death_percentage(_deaths(spark, base_dir))
 
 
-def covid_infection_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
+def covid_infection_percentage(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
     """Cases as a percentage of population per country and day."""
-    return infection_percentage(_deaths(spark, base_dir))
+    return infection_percentage(_deaths(spark, base_dir), pattern=pattern)
 
 
 def covid_location_search(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_SEARCH_PATTERN) -> DataFrame:
@@ -663,9 +669,9 @@ def covid_location_search(spark: SparkSession, base_dir: str, pattern: str = DEF
     return location_search(_deaths(spark, base_dir), pattern)
 
 
-def covid_peak_infection(spark: SparkSession, base_dir: str) -> DataFrame:
+def covid_peak_infection(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
     """Countries by highest infected share; the count compared as stored text."""
-    return peak_infection(_deaths(spark, base_dir))
+    return peak_infection(_deaths(spark, base_dir), pattern=pattern)
 
 
 def covid_peak_infection_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -673,9 +679,9 @@ def covid_peak_infection_numeric(spark: SparkSession, base_dir: str) -> DataFram
     return peak_infection(_deaths(spark, base_dir), numeric_count=True)
 
 
-def covid_deaths_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+def covid_deaths_by_country(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
     """Countries by highest cumulative death count."""
-    return deaths_by_country(_deaths(spark, base_dir))
+    return deaths_by_country(_deaths(spark, base_dir), pattern=pattern)
 
 
 def covid_deaths_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -703,14 +709,14 @@ def covid_top_locations_by_continent(spark: SparkSession, base_dir: str, k: int
     return top_locations_by_continent(_deaths(spark, base_dir), k)
 
 
-def covid_global_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+def covid_global_daily(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
     """World daily totals with the cases-to-deaths percentage."""
-    return global_daily(_deaths(spark, base_dir))
+    return global_daily(_deaths(spark, base_dir), pattern=pattern)
 
 
-def covid_global_total(spark: SparkSession, base_dir: str) -> DataFrame:
+def covid_global_total(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
     """World totals over all days as one row."""
-    return global_total(_deaths(spark, base_dir))
+    return global_total(_deaths(spark, base_dir), pattern=pattern)
 
 
 def covid_global_case_fatality(spark: SparkSession, base_dir: str) -> DataFrame:

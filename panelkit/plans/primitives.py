@@ -147,11 +147,11 @@ def filter_is_null(spark: SparkSession, base_dir: str) -> DataFrame:
 FILTER_IS_NULL_SQL = "SELECT * FROM covid_deaths WHERE continent IS NULL"
 
 
-def filter_like(spark: SparkSession, base_dir: str, pattern: str = "%states%") -> DataFrame:
+def filter_like(spark: SparkSession, base_dir: str, pattern: str = "%ka%") -> DataFrame:
     """Rows whose location matches a LIKE pattern, ignoring case."""
     return _deaths(spark, base_dir).filter(like_ignore_case("location", pattern))
 
-FILTER_LIKE_SQL = "SELECT * FROM covid_deaths WHERE location ILIKE '%states%'"
+FILTER_LIKE_SQL = "SELECT * FROM covid_deaths WHERE location ILIKE '%ka%'"
 
 
 def filter_compare(spark: SparkSession, base_dir: str) -> DataFrame:

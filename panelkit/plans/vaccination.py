@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import percentage, text_to_decimal, text_to_number
-from panelkit.operators.running import cumulative_over_steps, join_on_keys
+from panelkit.operators.running import cumulative_over_steps
 from panelkit.sources import load_table
 from panelkit.sources import catalog
 
@@ -65,7 +65,8 @@ def vaccination_running(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     """The joined rows with their running dose total (no percentage)."""
     pairs = vaccination_pairs(deaths, vaccinations)
     totals = vaccination_running_totals(deaths, vaccinations)
-    return join_on_keys(pairs, totals, KEYS).select(*PROGRESS_COLUMNS)
+    # The first join leaves no null keys, so its partitioning serves this one too.
+    return pairs.join(totals, KEYS).select(*PROGRESS_COLUMNS)
 
 
 def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -398,6 +399,22 @@ FROM r LEFT JOIN pop ON r.continent = pop.continent
 """
 
 
+def vaccination_progress_by_day(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Progress with one row per location, day and population instead of every joined row."""
+    days = country_rows(deaths).groupBy(*KEYS, "population").agg(F.max("continent").alias("continent"))
+    share = percentage("rolling_total_vaccinations", "population")
+    return days.join(vaccination_running_totals(deaths, vaccinations), KEYS).withColumn(
+        "population_vaccination_percentage", share
+    )
+
+
+def _progress_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vaccination_progress_by_day(
+        load_table(spark, base_dir, "covid_deaths"),
+        load_table(spark, base_dir, "covid_vaccinations"),
+    )
+
+
 MILESTONE_PERCENTS = [1, 10, 50, 100]
 
 
@@ -420,7 +437,7 @@ def vaccination_milestones(progress: DataFrame, thresholds=MILESTONE_PERCENTS) -
 
 def covid_vaccination_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates each country reached 1, 10, 50 and 100 percent vaccination."""
-    return vaccination_milestones(covid_vaccination_progress(spark, base_dir))
+    return vaccination_milestones(_progress_by_day(spark, base_dir))
 
 
 VACCINATION_MILESTONES_SQL = f"""
@@ -460,7 +477,7 @@ def vaccination_latest(progress: DataFrame) -> DataFrame:
 
 def covid_vaccination_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest vaccination snapshot per country."""
-    return vaccination_latest(covid_vaccination_progress(spark, base_dir))
+    return vaccination_latest(_progress_by_day(spark, base_dir))
 
 
 VACCINATION_LATEST_SQL = f"""

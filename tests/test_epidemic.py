@@ -35,3 +35,20 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, odd, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+FILTERED = [
+    (E.covid_infection_percentage, E.INFECTION_PERCENTAGE_SQL),
+    (E.covid_peak_infection, E.PEAK_INFECTION_SQL),
+    (E.covid_deaths_by_country, E.DEATHS_BY_COUNTRY_SQL),
+    (E.covid_global_daily, E.GLOBAL_DAILY_SQL),
+    (E.covid_global_total, E.GLOBAL_TOTAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FILTERED, ids=[c[0].__name__ for c in FILTERED])
+def test_location_pattern_keeps_matching_countries_only(spark, sf001, job, sql):
+    matching = sql.replace("continent IS NOT NULL", "continent IS NOT NULL AND location ILIKE '%KA%'")
+    found = job(spark, sf001, pattern="%KA%")
+    assert_same_rows(found, sf001, matching)
+    assert found.exceptAll(job(spark, sf001)).count() or 0 < found.count() < job(spark, sf001).count()

@@ -76,3 +76,13 @@ def test_deduplication_reads_only_the_columns_used(spark, sf001):
     plan = housing.housing_monthly_volume(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not any("OwnerAddress" in line or "YearBuilt" in line for line in schemas)
+
+
+def test_progress_shuffles_joined_rows_once(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vaccination.covid_vaccination_progress(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") <= 6
