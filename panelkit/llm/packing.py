@@ -24,6 +24,7 @@ from panelkit.llm.tokens import encoder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length int, ids_crc32 long"
 BIN = "sequence_id long, fill int, rows array<long>, offsets array<int>"
 
@@ -50,7 +51,9 @@ def tokenise(documents: DataFrame, tokenizer: str, capacity: int = 2048, keep_id
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([cut(ids) for ids in encoder(tokenizer).encode(texts)])
+            for at in range(0, len(texts), TEXTS_AT_ONCE):  # a whole batch of pieces would take much memory
+                part = texts.iloc[at : at + TEXTS_AT_ONCE]
+                yield pd.Series([cut(ids) for ids in encoder(tokenizer).encode(part)])
 
     pieces = F.pandas_udf(encode, kind)(F.coalesce("text", F.lit("")))
     return documents.select("doc_id", F.explode(pieces).alias("p")).select(

@@ -13,8 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Room for about 200 MB; a full memory starts again, which costs time but no accuracy.
-REMEMBERED = 1_000_000
+# Room for about 100 MB; a full memory starts again, which costs time but no accuracy.
+REMEMBERED = 500_000
 AT_ONCE = 1000
 # An ASCII control character that stands between words; words that hold it go alone.
 SEPARATOR = "\x01"
