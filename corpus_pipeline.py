@@ -31,8 +31,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = find_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    """One document of each group of near-duplicates, which share 80 % of their shingles or more."""
+    copies = find_duplicates(docs, threshold=80).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

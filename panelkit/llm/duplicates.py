@@ -32,7 +32,7 @@ from panelkit.llm.storage import read_table, written
 SHINGLE = 5
 BANDS, ROWS, BITS = 25, 5, 4
 MINIMA = BANDS * ROWS
-# Four standard errors of the estimate at a similarity of 0.85.
+# Four standard errors of the estimate at a similarity of 0.85, 3.8 at 0.8.
 MARGIN = 0.14
 _random = np.random.default_rng(20240229)
 MULTIPLIERS = _random.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
