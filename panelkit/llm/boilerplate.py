@@ -17,27 +17,29 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def drop_boilerplate(
-    pages: DataFrame, site: str = "source", max_ratio: float = 0.005, min_pages: int = 4, most_of_page: float = 0.5
-) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", max_ratio: float = 0.005, min_pages: int = 4) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``; all rows and columns stay.
 
     A line is boilerplate if at least ``min_pages`` pages and more than ``max_ratio`` of
-    all pages of the ``site`` hold it, apart from spaces around it.  A page that would
-    lose more than ``most_of_page`` of its characters is itself a copy, not an article
-    with boilerplate, and stays whole for document-level deduplication.  Blank lines are
-    never boilerplate, a null text stays null, and pages without a site form one site.
-    Repeated rows are pages of their own.
+    all pages of the ``site`` hold it, apart from spaces around it.  Pages with the same
+    lines count as one, so copies of a page don't make its own lines boilerplate.
+    Every page loses all boilerplate lines of its site, even if little is left of it.
+    Blank lines are never boilerplate, a null text stays null, and pages without a site
+    form one site.
 
     The lines kept per site number at most its mean lines per page divided by
     ``max_ratio``, whatever the size of the site.
     """
     name = F.coalesce(F.col(site).cast("string"), F.lit(""))
     on_page = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _key))
-    lines = pages.select(name.alias("_site"), F.explode(on_page).alias("_line")).groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_holding"))
-    totals = pages.groupBy(name.alias("_site")).agg(F.count(F.lit(1)).alias("_pages"))
+    different = pages.select(name.alias("_site"), F.coalesce(on_page, F.array().cast("array<bigint>")).alias("_lines")).distinct()
+    # A null beside the lines of each page counts the pages.
+    counted = different.select("_site", F.explode(F.array_append("_lines", F.lit(None).cast("long"))).alias("_line"))
+    counted = counted.groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_holding"))
+    counted = written(counted.filter((F.col("_holding") >= min_pages) | F.col("_line").isNull()), "page-lines")
+    totals = counted.filter(F.col("_line").isNull()).select("_site", F.col("_holding").alias("_pages"))
     frequent = (
-        lines.filter(F.col("_holding") >= min_pages)
+        counted.filter(F.col("_line").isNotNull())
         .join(totals, "_site")
         .filter(F.col("_holding") > max_ratio * F.col("_pages"))
         .groupBy("_site")
@@ -48,9 +50,7 @@ def drop_boilerplate(
     left_over = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _key(line))), "\n"
     )
-    cleaned = joined.withColumn("_cleaned", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(left_over))
-    whole = F.length("_cleaned") < (1 - most_of_page) * F.length("text")
-    return cleaned.withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("_cleaned"))).select(*pages.columns)
+    return joined.withColumn("text", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(left_over)).select(*pages.columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -147,6 +147,14 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert found["a", 8] == copies[0] and found["a", 13] is None and found["b", 0].startswith("Menu")
 
 
+def test_short_pages_lose_their_boilerplate_too(spark):
+    rng = np.random.default_rng(12)
+    notice = words(rng, 30)
+    own = [words(rng, 3) for _ in range(6)]
+    rows = documents(spark, [f"{notice}\n{t}" for t in own] + [notice])
+    assert [r["text"] for r in boilerplate.drop_boilerplate(rows).orderBy("doc_id").collect()] == [*own, ""]
+
+
 def test_toxicity_carries_over_to_unlabelled_documents(spark):
     rng = np.random.default_rng(7)
     texts = [words(rng, 60) + (" vile awful " + words(rng, 10) + " vile" if i % 5 == 0 else "") for i in range(400)] + [None, ""]
