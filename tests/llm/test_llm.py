@@ -126,15 +126,21 @@ def test_vectors_match_brute_force(spark):
 
 
 def test_mix_stays_within_a_block_of_its_targets(spark):
-    slots = mixing.slots_per_cycle({"a": 5, "b": 3, "c": 0.1, "d": 0}, 100)
-    placed = sorted((at, s) for s, places in mixing.cycle_schedule(slots).items() for at in places)
-    assert [at for at, _ in placed] == list(range(100))
-    for now in range(1, 101):
-        for s, share in slots.items():
-            assert abs(sum(x == s for _, x in placed[:now]) - share * now / 100) < 1
-    rows = documents(spark, ["t"] * 300, "a").union(documents(spark, ["t"] * 20, None))
-    mixed = mixing.mix_sources(rows, {"a": 1.0, "": 1.0}, block=5)
-    assert mixed.count() == 320 and mixed.select("mix_slot", "mix_place").distinct().count() == 320
+    # One source has a third of the documents, 19 share the rest.
+    blocks = {"large": 9500} | {f"small {i}": 1000 for i in range(19)}
+    weights = {s: n**0.5 for s, n in blocks.items()} | {"none": 0.0}
+    total, placed = sum(weights.values()), dict.fromkeys(blocks, 0)
+    for now, (s, block) in enumerate(mixing.schedule(blocks | {"none": 5}, weights), 1):
+        assert block == placed[s]
+        placed[s] += 1
+        if max(placed[x] / blocks[x] for x in blocks) < 1:
+            assert all(abs(n - weights[x] * now / total) < 1 for x, n in placed.items())
+    assert placed == blocks
+    rows = documents(spark, ["t"] * 300, "a").union(documents(spark, ["t"] * 20, None)).union(documents(spark, ["t"] * 7, "none"))
+    mixed = mixing.mix_sources(rows, {"a": 1.0, "": 1.0}, block=5).orderBy("mix_slot", "mix_place").collect()
+    assert len(mixed) == len({(r["mix_slot"], r["mix_place"]) for r in mixed}) == 327
+    assert [sum(r["source"] is None for r in mixed[:n]) for n in (10, 20, 30, 40)] == [5, 10, 15, 20]
+    assert all(r["source"] == "none" for r in mixed[-7:])
 
 
 def test_boilerplate_is_relative_to_the_site(spark):
