@@ -37,16 +37,13 @@ def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in files and rows ordered by their place in the mix."""
-    mixed = mix_sources(docs, tempered_weights(docs))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = mixed.repartitionByRange(partitions, "mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place")
-    return ordered.select(*docs.columns)
+    """All documents with their place in the mix, ``mix_slot`` and ``mix_place``."""
+    return mix_sources(docs, tempered_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences."""
-    return pack_documents(docs, keep_ids=True)
+    """Token ids of all documents, placed in sequences that follow the mix."""
+    return pack_documents(docs, keep_ids=True, order=["mix_slot", "mix_place"])
 
 
 STAGES = [

@@ -5,13 +5,16 @@ pack their own pieces best-fit first, largest piece into the fullest sequence th
 takes it, and put out the sequences that are nearly full.  The others go on as items of
 their own to fewer tasks, round by round, until one task has seen all that is left or a
 round saves nothing.  What moves between rounds is lengths and row numbers, not tokens.
+
+Documents in a given order are packed within consecutive ranges of it instead, so the
+sequences follow that order but for the places within a range.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -29,12 +32,15 @@ PIECE = "piece int, start long, length int, ids_crc32 long"
 BIN = "sequence_id long, fill int, rows array<long>, offsets array<int>"
 
 
-def tokenise(documents: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
+def tokenise(
+    documents: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
     """The pieces of every document: ``row, doc_id, piece, start, length, ids_crc32``.
 
     ``tokenizer`` is the vocabulary's text (a ``tokenizers`` JSON).  A document is its
     token ids and one end mark; null and empty texts are the end mark alone.  With
-    ``keep_ids`` the token ids follow as ``ids``.  ``row`` numbers the pieces.
+    ``keep_ids`` the token ids follow as ``ids``.  ``row`` numbers the pieces, and columns
+    named in ``also`` are carried along.
     """
     kind = f"array<struct<{PIECE}{', ids array<int>' if keep_ids else ''}>>"
 
@@ -56,8 +62,8 @@ def tokenise(documents: DataFrame, tokenizer: str, capacity: int = 2048, keep_id
                 yield pd.Series([cut(ids) for ids in encoder(tokenizer).encode(part)])
 
     pieces = F.pandas_udf(encode, kind)(F.coalesce("text", F.lit("")))
-    return documents.select("doc_id", F.explode(pieces).alias("p")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "p.*"
+    return documents.select("doc_id", *also, F.explode(pieces).alias("p")).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", *also, "p.*"
     )
 
 
@@ -140,20 +146,71 @@ def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 4, items_per_task
     return placed.select(F.col("p.rows").alias("row"), "sequence_id", F.col("p.offsets").cast("long").alias("offset"))
 
 
+def pack_in_order(
+    pieces: DataFrame, order: Sequence[str], capacity: int = 2048, range_items: int = 5_000, items_per_task: int = 50_000
+) -> DataFrame:
+    """``row, sequence_id, offset`` for every row of ``pieces`` (``row, length`` and ``order``).
+
+    About ``range_items`` pieces that follow each other are packed best-fit.  Sequences
+    are numbered by range and then by the place of their largest piece, with gaps.
+    """
+
+    def pack_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        opened = 0
+        held: list[pd.DataFrame] = []
+
+        def packed() -> pd.DataFrame:
+            nonlocal opened
+            items = pd.concat(held, ignore_index=True)
+            lengths = items["length"].to_numpy()
+            places = best_fit(lengths, capacity)
+            by_size = np.argsort(-lengths, kind="stable")
+            _, largest = np.unique(places[by_size], return_index=True)
+            number = np.empty(len(largest), np.int64)
+            number[np.argsort(by_size[largest])] = np.arange(len(largest))
+            ends = items["length"].groupby(places).cumsum()
+            found = pd.DataFrame({"row": items["row"], "number": opened + number[places], "offset": ends - lengths})
+            opened += len(largest)
+            held.clear()
+            return found
+
+        for batch in batches:
+            for at in range(0, len(batch), range_items):
+                held.append(batch.iloc[at : at + range_items])
+                if sum(map(len, held)) >= range_items:
+                    yield packed()
+        if held:
+            yield packed()
+
+    tasks = max(1, -(-pieces.count() // items_per_task))
+    ordered = pieces.repartitionByRange(tasks, *order, "row").sortWithinPartitions(*order, "row").select("row", "length")
+    placed = ordered.mapInPandas(pack_ranges, "row long, number long, offset long")
+    task = F.shiftleft(F.spark_partition_id().cast("long"), 40)
+    return written(placed.select("row", (task + F.col("number")).alias("sequence_id"), "offset"), "sequences")
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048, keep_ids: bool = False
+    documents: DataFrame,
+    tokenizer_dir: str | None = None,
+    capacity: int = 2048,
+    keep_ids: bool = False,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
     Columns ``doc_id, piece, start, length, ids_crc32[, ids], sequence_id, offset``.
     ``tokenizer_dir`` holds the vocabulary file and defaults to the environment variable
     TOKENIZER_DIR; it is read once, by the program that starts the job.  Repeated rows
-    and ids are packed one by one, and other columns are ignored.
+    and ids are packed one by one, and other columns are ignored.  With columns to ``order``
+    by, sequences sorted by ``sequence_id`` follow the documents' order.
     """
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY).read_text(encoding="utf-8")
-    pieces = written(tokenise(documents, vocabulary, capacity, keep_ids), "pieces")
-    placed = pack(pieces.select("row", "length"), capacity)
-    return pieces.join(placed, "row").drop("row").withColumn("length", F.col("length").cast("long"))
+    pieces = written(tokenise(documents, vocabulary, capacity, keep_ids, order), "pieces")
+    if order:
+        placed = pack_in_order(pieces.select("row", "length", *order), order, capacity)
+    else:
+        placed = pack(pieces.select("row", "length"), capacity)
+    return pieces.join(placed, "row").drop("row", *order).withColumn("length", F.col("length").cast("long"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

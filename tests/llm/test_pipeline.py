@@ -15,3 +15,20 @@ def test_near_copies_from_a_similarity_of_80_percent_are_removed(spark):
     texts = [" ".join(text), " ".join([*text[:27], "changed", *text[28:]]), words(rng, 55)]
     kept = corpus_pipeline.remove_duplicates(spark, documents(spark, texts), "")
     assert {r["doc_id"] for r in kept.collect()} == {0, 2}
+
+
+def test_sequences_follow_the_mix(spark):
+    rng = np.random.default_rng(13)
+    large = documents(spark, [words(rng, int(n)) for n in rng.integers(1, 60, 9000)], "large")
+    small = documents(spark, [words(rng, int(n)) for n in rng.integers(1, 60, 1000)], "small")
+    rows = large.union(small.selectExpr("doc_id + 9000", "text", "source", "node"))
+    mixed = corpus_pipeline.mix(spark, rows, "")
+    packed = corpus_pipeline.pack(spark, mixed, "").select("doc_id", "piece", "length", "sequence_id", "offset").toPandas()
+    assert sorted(packed["doc_id"]) == list(range(10000))
+    packed = packed.sort_values(["sequence_id", "offset"])
+    ends = (packed["offset"] + packed["length"]).groupby(packed["sequence_id"])
+    assert (ends.shift(fill_value=0) == packed["offset"]).all() and ends.max().max() <= 2048
+    assert packed["sequence_id"].nunique() <= 1.01 * packed["length"].sum() / 2048 + 2
+    # Weights of 3 to 1: the small source runs out after 4000 documents.
+    is_small = (packed["doc_id"] >= 9000).to_numpy()
+    assert is_small[:5100].sum() == 1000 and 150 < is_small[:1000].sum() < 350
