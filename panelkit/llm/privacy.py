@@ -110,9 +110,11 @@ def find_personal_data(
     ``spans`` holds direct identifiers and, as kind ``term``, the words that disclose
     them.  A word discloses an identifier if their mutual information is at least
     ``disclosure`` times the identifier's information content and they meet within
-    ``reach`` characters in ``min_documents`` or more different surroundings; copies of
-    one passage have the same surroundings and don't count as evidence.  A null text has
-    no spans, other columns are ignored, and repeated rows are searched one by one.
+    ``reach`` characters in ``min_documents`` or more different surroundings, which differ
+    both at their beginning and at their end.  Copies of a text count once, and edited
+    copies of one passage hardly differ at both ends, so neither adds evidence nor takes
+    any away.  A null text has no spans, other columns are ignored, and repeated rows are
+    searched one by one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
     keyed = texts.withColumn("text_hash", F.xxhash64("_text"))
@@ -121,21 +123,23 @@ def find_personal_data(
         spans.select("doc_id", "text_hash", "_spans", _contexts(F.col("_text"), F.col("_spans"), reach).alias("_contexts")),
         "identifiers",
     )
-    contexts = found.select("doc_id", "text_hash", F.explode("_contexts").alias("c")).select("doc_id", "text_hash", "c.*")
-    terms = contexts.withColumn("term", F.explode("words")).drop("words")
-    together = terms.groupBy("value", "term").agg(
-        F.count(F.lit(1)).alias("together"),
-        F.least(F.approx_count_distinct("first"), F.approx_count_distinct("last")).alias("surroundings"),
+    holding = found.filter(F.size("_contexts") > 0)
+    different = holding.select("text_hash", "_contexts").dropDuplicates(["text_hash"])
+    contexts = written(different.select(F.explode("_contexts").alias("c")).select("c.*"), "contexts")
+    # One end for each beginning: as many different ends are as many surroundings that share neither.
+    together = (
+        contexts.select("value", "first", "last", F.explode("words").alias("term"))
+        .groupBy("value", "term", "first")
+        .agg(F.count(F.lit(1)).alias("n"), F.max_by("last", F.xxhash64("first", "last")).alias("last"))
+        .groupBy("value", "term")
+        .agg(F.sum("n").alias("together"), F.count_distinct("last").alias("surroundings"))
     )
-    # Surroundings as many as half the meetings: copies with a few edits don't pass.
-    pairs = written(
-        together.filter((F.col("surroundings") >= min_documents) & (2 * F.col("surroundings") >= F.col("together"))),
-        "identifier-terms",
-    )
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
+    pairs = written(together.filter(F.col("surroundings") >= min_documents), "identifier-terms")
+    words = keyed.select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
+    in_texts = words.join(pairs.select("term").distinct(), "term").distinct()
+    frequency = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
     identifiers = contexts.groupBy("value").agg(F.count(F.lit(1)).alias("value_documents"))
-    n_documents = F.lit(float(max(found.count(), 2)))
+    n_documents = F.lit(float(max(found.select("text_hash").distinct().count(), 2)))
     information = F.log2(n_documents / F.col("value_documents"))
     mutual = F.log2(F.col("together") * n_documents / (F.col("value_documents") * F.col("term_documents")))
     disclosing = (
@@ -144,7 +148,10 @@ def find_personal_data(
         .select("value", "term")
     )
     per_document = written(
-        terms.join(disclosing, ["value", "term"]).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("_terms")),
+        holding.select("doc_id", "text_hash", F.explode("_contexts").alias("c"))
+        .select("doc_id", "text_hash", F.col("c.value").alias("value"), F.explode("c.words").alias("term"))
+        .join(disclosing, ["value", "term"])
+        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("_terms")),
         "disclosing-terms",
     )
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))

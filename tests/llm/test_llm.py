@@ -87,6 +87,20 @@ def test_identifiers_and_disclosing_words(spark):
     assert "[EMAIL]" in clean[0] and "Zorbax" not in clean[0] and clean[6] == texts[6] and clean[47] is None
 
 
+def test_copies_take_no_evidence_away(spark):
+    # Made-up personal data: five texts of their own, one of them copied 40 times.
+    rng = np.random.default_rng(14)
+    texts = [f"{words(rng, 8)} Zorbax {words(rng, 3)} zor@x.example {words(rng, 9)}" for _ in range(5)]
+    texts += texts[:1] * 40 + [words(rng, 20) for _ in range(40)]
+    found = privacy.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all([s["value"] for s in r["spans"]] == ["zor@x.example", "Zorbax"] for r in found[:45])
+    # Edited copies of one passage are no evidence for its words.
+    passage = texts[0].split()
+    edited = [" ".join([*passage[:at], f"changed{at}", *passage[at + 1 :]]) for at in range(len(passage)) if passage[at] != "zor@x.example"]
+    found = privacy.find_personal_data(documents(spark, edited + texts[45:])).collect()
+    assert not any(s["kind"] == "term" for r in found for s in r["spans"])
+
+
 def test_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = words(rng, 120).split()
