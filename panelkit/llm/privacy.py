@@ -125,7 +125,7 @@ def find_personal_data(
     )
     holding = found.filter(F.size("_contexts") > 0)
     different = holding.select("text_hash", "_contexts").dropDuplicates(["text_hash"])
-    contexts = written(different.select(F.explode("_contexts").alias("c")).select("c.*"), "contexts")
+    contexts = written(different.select("text_hash", F.explode("_contexts").alias("c")).select("text_hash", "c.*"), "contexts")
     # One end for each beginning: as many different ends are as many surroundings that share neither.
     together = (
         contexts.select("value", "first", "last", F.explode("words").alias("term"))
@@ -134,24 +134,29 @@ def find_personal_data(
         .groupBy("value", "term")
         .agg(F.sum("n").alias("together"), F.count_distinct("last").alias("surroundings"))
     )
-    pairs = written(together.filter(F.col("surroundings") >= min_documents), "identifier-terms")
-    words = keyed.select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
-    in_texts = words.join(pairs.select("term").distinct(), "term").distinct()
-    frequency = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
     identifiers = contexts.groupBy("value").agg(F.count(F.lit(1)).alias("value_documents"))
     n_documents = F.lit(float(max(found.select("text_hash").distinct().count(), 2)))
     information = F.log2(n_documents / F.col("value_documents"))
-    mutual = F.log2(F.col("together") * n_documents / (F.col("value_documents") * F.col("term_documents")))
-    disclosing = (
-        pairs.join(frequency, "term").join(identifiers, "value")
-        .filter((information > 0) & (mutual >= disclosure * information))
-        .select("value", "term")
-    )
+
+    def discloses(term_documents: str) -> Column:
+        mutual = F.log2(F.col("together") * n_documents / (F.col("value_documents") * F.col(term_documents)))
+        return (information > 0) & (mutual >= disclosure * information)
+
+    # Words in too many texts beside identifiers alone needn't be counted in all texts.
+    beside = contexts.select("text_hash", F.explode("words").alias("term")).groupBy("term").agg(F.count_distinct("text_hash").alias("beside"))
+    likely = together.filter(F.col("surroundings") >= min_documents).join(identifiers, "value").join(beside, "term")
+    pairs = written(likely.filter(discloses("beside")), "identifier-terms")
+    words = keyed.select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), F.lit(0)))).alias("term"))
+    in_texts = words.join(pairs.select("term").distinct(), "term").distinct()
+    frequency = in_texts.groupBy("term").agg(F.count(F.lit(1)).alias("term_documents"))
+    disclosing = pairs.join(frequency, "term").filter(discloses("term_documents")).select("value", "term")
+    # Every document that holds the identifier is searched, however far away the words stand.
+    told_by = disclosing.groupBy("value").agg(F.collect_set("term").alias("terms"))
     per_document = written(
-        holding.select("doc_id", "text_hash", F.explode("_contexts").alias("c"))
-        .select("doc_id", "text_hash", F.col("c.value").alias("value"), F.explode("c.words").alias("term"))
-        .join(disclosing, ["value", "term"])
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("_terms")),
+        holding.select("doc_id", "text_hash", F.explode(F.array_distinct("_spans.value")).alias("value"))
+        .join(told_by, "value")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("terms")))).alias("_terms")),
         "disclosing-terms",
     )
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))

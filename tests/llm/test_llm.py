@@ -101,6 +101,15 @@ def test_copies_take_no_evidence_away(spark):
     assert not any(s["kind"] == "term" for r in found for s in r["spans"])
 
 
+def test_disclosing_words_are_found_far_from_the_identifier(spark):
+    # Made-up personal data; the last text has the name 300 characters after the address.
+    rng = np.random.default_rng(15)
+    texts = [f"{words(rng, 8)} Zorbax {words(rng, 3)} zor@x.example {words(rng, 9)}" for _ in range(5)]
+    texts += [words(rng, 20) for _ in range(40)] + [f"zor@x.example {words(rng, 50)} Zorbax"]
+    found = privacy.find_personal_data(documents(spark, texts)).filter("doc_id = 45").first()
+    assert [s["value"] for s in found["spans"]] == ["zor@x.example", "Zorbax"]
+
+
 def test_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = words(rng, 120).split()
