@@ -19,10 +19,25 @@ from panelkit.llm.storage import read_table, written
 from panelkit.llm.toxicity import score_toxicity
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with ``_row``: a number of its own for each row.
+
+    It comes from the row's place in its file, so it is the same at every reading.
+    """
+    placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+    files = sorted(r["_file"] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "_file string, _number long")
+    keyed = placed.join(F.broadcast(numbers), "_file")
+    return keyed.select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_at")).alias("_row"))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't predicted to be toxic, judged by the labels in ``sf_dir``."""
-    toxic = score_toxicity(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 1")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    labels = keyed.select("_row", "doc_id").join(read_table(spark, sf_dir, "labels"), "doc_id").drop("doc_id")
+    labels = written(labels.withColumnRenamed("_row", "doc_id"), "row-labels")
+    toxic = score_toxicity(keyed.select(F.col("_row").alias("doc_id"), "text"), labels).filter("predicted = 1")
+    return keyed.join(toxic.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +47,13 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, which share 80 % of their shingles or more."""
-    copies = find_duplicates(docs, threshold=80).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    found = find_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), threshold=80)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    # The smallest id stays; a row without an id only if no other has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
