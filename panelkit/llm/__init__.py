@@ -1,7 +1,7 @@
 """Preparation of text corpora for training language models.
 
 Chat formatting, quality rules, main-text extraction from web pages, near-duplicate
-search over vectors and texts, source mixing, privacy, boilerplate lines, toxicity and
-sequence packing.  Each module holds one operator over DataFrames and an entry point
+search over vectors and texts, source mixing, privacy, boilerplate lines, toxicity,
+sequence packing, hard negatives, language identification and collocations.  Each module holds one operator over DataFrames and an entry point
 ``job(spark, base_dir)`` that applies it to a whole table.
 """
