@@ -1,21 +1,22 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
-Frequent phrases are mined from a sample first (Toivonen's method).  The sample proposes
-phrases; one pass over all documents then counts these exactly, together with their
-negative border: every phrase that was not proposed itself, but whose beginning and end,
-each one word shorter, were.  If a phrase of the border turns out to be frequent, longer
-phrases around it may be too, so another pass counts all of those.  The result is exact,
-whatever the sample held; a good sample saves work.
-
-Tasks learn which phrases are known from a table of bits of fixed size, so what is sent to
-them doesn't grow with the corpus.  Two phrases that share a bit cost some needless
-counting and change no count, as phrases are told apart by their words.
+Frequent phrases are mined from a sample first (Toivonen's method), which proposes phrases.
+One pass over all documents then counts these exactly, and with them their negative border:
+every phrase that was not proposed itself, but whose beginning and end, each one word
+shorter, were.  Most of the border is rare, so it is counted by hashed slots instead of
+words.  If a slot turns out to be frequent, a phrase of the border may be, and longer ones
+around it too; a last pass counts all of those exactly.  The result is exact, whatever the
+sample held; a good sample saves work.
+
+Tasks learn which phrases are known from a table of one bit a slot, so what is sent to them
+doesn't grow with the corpus.  Phrases that share a slot cost some needless counting and
+change no result, as in the end phrases are counted by their words.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -30,7 +31,10 @@ SLOT_BITS = 26  # 2**26 bits take 8 MB
 AT_ONCE = 2_000_000  # words that a task counts before it puts out their phrases
 SLICE = 1 << 20
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-COUNTS = "lang string, phrase string, n_words int, slot int, count long"
+COUNTS = "phrase string, slot int, count long"  # the phrase after its language and a tab
+NO_SLOTS = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+#: Given a length, which phrases are known and which hold a fresh one: which to count by words, which by slot.
+Choice = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def _words(text: bytes) -> Iterator[list[bytes]]:
@@ -66,58 +70,51 @@ class _Seen:
         self.parts.append(self.parts[0])
         return read
 
-    def counts(self, known: np.ndarray, fresh: np.ndarray | None, longest: int, reach: bool) -> Iterator[tuple[list[bytes], int, np.ndarray, np.ndarray]]:
-        """Phrases, their lengths, slots and counts; see ``_count``."""
+    def phrases(self, known: np.ndarray, fresh: np.ndarray, longest: int, choose: Choice) -> Iterator[tuple[list[bytes] | None, np.ndarray, np.ndarray]]:
+        """Words, slots and counts of the phrases chosen, if both of their ends are known or hold a fresh phrase."""
         words, text = list(self.numbers), np.concatenate(self.parts)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        keys, slots = hashes, _slots(hashes)
-        at = np.where(text > 0, text, -1)  # number of the phrase that starts at each place
-        counted, around = np.ones(len(words), bool), np.zeros(len(words), bool)  # in an earlier pass; holding a fresh phrase
-        if fresh is None:
-            totals = np.bincount(text, minlength=len(words))[1:]
-            yield [b""], 0, np.zeros(1, np.int32), totals.sum(keepdims=True)
-            yield words[1:], 1, slots[1:], totals
-            counted[:] = False
-        for n in range(2, longest + 1):
-            was_open = _has(known, slots)
-            is_open = was_open
-            if fresh is not None:
-                is_fresh = _has(fresh, slots)
-                around |= is_fresh
-                is_open = was_open | (around if reach else is_fresh)
-            starts = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & is_open[at[:-1]] & is_open[at[1:]])
-            if not len(starts):
+        keys, totals, first = hashes, np.bincount(text), np.unique(text, return_index=True)[1]
+        at = text  # number of the phrase that starts at each place
+        is_known, around = np.arange(len(words)) > 0, np.zeros(len(words), bool)
+        for n in range(1, longest + 1):
+            slots = _slots(keys)
+            is_known, around = is_known & _has(known, slots), around | _has(fresh, slots)
+            if n == 1:
+                is_known[0] = around[0] = False
+            by_words, by_slot = choose(n, is_known, around)
+            if n == 1:
+                by_slot = by_slot & (np.arange(len(words)) > 0)
+            spelled = text[first[by_words][:, None] + np.arange(n)].tolist()
+            yield [b" ".join([words[w] for w in phrase]) for phrase in spelled], slots[by_words], totals[by_words]
+            yield None, slots[by_slot], totals[by_slot]
+            is_open = np.append(is_known | around, False)  # the last one for places without a phrase
+            starts = np.flatnonzero(is_open[at[:-1]] & is_open[at[1:]])
+            if n == longest or not len(starts):
                 return
-            pairs = at[starts] * len(words) + text[starts + n - 1]
+            pairs = at[starts] * len(words) + text[starts + n]
             _, first, numbers, totals = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
             first = starts[first]
-            head, tail, last = at[first], at[first + 1], text[first + n - 1]
-            counted = (counted & was_open)[head] & (counted & was_open)[tail]
-            around = around[head] | around[tail]
-            keys = keys[head] * np.uint64(0xD6E8FEB86659FD93) + hashes[last]
-            slots = _slots(keys)
-            spelled = text[first[~counted][:, None] + np.arange(n)].tolist()
-            yield [b" ".join([words[w] for w in phrase]) for phrase in spelled], n, slots[~counted], totals[~counted]
+            head, tail = at[first], at[first + 1]
+            keys = keys[head] * np.uint64(0xD6E8FEB86659FD93) + hashes[text[first + n]]
+            is_known, around = is_known[head] & is_known[tail], around[head] | around[tail]
             at = np.full(len(text), -1)
             at[starts] = numbers
 
 
-def _count(docs: DataFrame, known: np.ndarray, fresh: np.ndarray | None, longest: int, reach: bool) -> DataFrame:
-    """How often each phrase occurs whose beginning and end are ``known``.
-
-    The first pass, without ``fresh``, counts all words too, and per language their number
-    as that of the empty phrase.  Later passes count what the ``fresh`` phrases add to the
-    known ones: phrases one word longer, or all that hold a fresh one if they ``reach`` on.
-    """
+def _count(docs: DataFrame, min_count: float, known: np.ndarray, fresh: np.ndarray, longest: int, choose: Choice) -> DataFrame:
+    """Phrases and slots (with a null phrase) that occur ``min_count`` times, and all words' number as that of no words."""
 
     def put_out(seen: dict[str, _Seen]) -> Iterator[pa.RecordBatch]:
         for lang, words in seen.items():
-            for phrases, n, slots, totals in words.counts(known, fresh, longest, reach):
-                for k in range(0, len(phrases), 100_000):
+            start = lang.encode() + b"\t"
+            total = sum(np.count_nonzero(part) for part in words.parts)
+            yield pa.RecordBatch.from_arrays([pa.array([start.decode()]), pa.array([0], pa.int32()), pa.array([total])], ["phrase", "slot", "count"])
+            for phrases, slots, totals in words.phrases(known, fresh, longest, choose):
+                for k in range(0, len(slots), 100_000):
                     part = slice(k, k + 100_000)
-                    spelled = pa.array(phrases[part], pa.binary()).cast(pa.string())
-                    columns = [pa.array([lang] * len(spelled), pa.string()), spelled, pa.array([n] * len(spelled), pa.int32()), pa.array(slots[part]), pa.array(totals[part])]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "slot", "count"])
+                    spelled = pa.nulls(len(slots[part]), pa.string()) if phrases is None else pa.array([start + p for p in phrases[part]], pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([spelled, pa.array(slots[part]), pa.array(totals[part])], ["phrase", "slot", "count"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: defaultdict[str, _Seen] = defaultdict(_Seen)
@@ -131,36 +128,26 @@ def _count(docs: DataFrame, known: np.ndarray, fresh: np.ndarray | None, longest
                     read = 0
         yield from put_out(seen)
 
-    return docs.mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "n_words", "slot").agg(F.sum("count").alias("count"))
+    counts = docs.mapInArrow(counted, COUNTS).groupBy("phrase", "slot").agg(F.sum("count").alias("count"))
+    return written(counts.filter((F.col("count") >= min_count) | F.col("phrase").endswith("\t")), "phrases")
 
 
-def _table(phrases: DataFrame) -> np.ndarray:
-    """Bits of the slots of ``phrases``; at most 2**20 rows reach the driver."""
+def _table(slots: DataFrame) -> np.ndarray:
+    """One bit for each of the ``slots``; at most 2**20 rows reach the driver."""
     bit = F.expr("shiftleft(1L, slot % 64)")
-    found = phrases.groupBy(F.expr("cast(slot div 64 as int)").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+    found = slots.groupBy(F.expr("cast(slot div 64 as int)").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = NO_SLOTS.copy()
     table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
 
-def _frequent(docs: DataFrame, min_count: float, known: np.ndarray, longest: int, reach: bool) -> DataFrame:
-    """Exact counts of all phrases with ``min_count``, starting from the ``known`` ones.
-
-    Frequent phrases that weren't known start another pass.  A pass that reaches on counts
-    every phrase around them, so it is the last; else each pass adds one word.
-    """
-    found, fresh = None, None
-    while True:
-        passed = written(_count(docs, known, fresh, longest, reach).filter((F.col("count") >= min_count) | (F.col("n_words") == 0)), "phrases")
-        if fresh is not None:
-            found, known = found.union(passed), known | fresh
-            if reach:
-                return found
-        else:
-            found = passed
-        fresh = _table(passed.filter(F.col("n_words").between(1, longest - 1))) & ~known
-        if not fresh.any():
-            return found
+def _proposed(sample: DataFrame, min_count: float, longest: int) -> np.ndarray:
+    """Slots of the phrases that are frequent in a sample, found one length after the other."""
+    known = NO_SLOTS
+    for length in range(1, longest + 1):
+        slots = _count(sample, min_count, known, NO_SLOTS, length, lambda n, is_known, around: (around, np.full(len(around), n == length)))
+        known = known | _table(slots.filter("phrase is null"))
+    return known
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, share: float = 0.2) -> DataFrame:
@@ -172,10 +159,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text is not null")
     expected = share * min_count
-    nothing = np.zeros(1 << SLOT_BITS - 6, np.uint64)
-    proposed = _frequent(docs.sample(share, seed=1), max(2.0, expected - 2 * expected**0.5), nothing, longest, reach=False)
-    known = _table(proposed.filter(F.col("n_words").between(1, longest - 1)))
-    return _frequent(docs, min_count, known, longest, reach=True).drop("slot")
+    known = _proposed(docs.sample(share, seed=1), max(2.0, expected - 2 * expected**0.5), longest)
+    counted = _count(docs, min_count, known, NO_SLOTS, longest, lambda n, is_known, around: (is_known, ~is_known))
+    fresh = _table(counted.filter("phrase is null"))
+    added = _count(docs, min_count, known, fresh, longest, lambda n, is_known, around: (around & ~is_known, np.zeros(len(around), bool)))
+    found = counted.filter("phrase is not null").union(added.filter(~F.col("phrase").endswith("\t")))
+    phrase = F.substring_index("phrase", "\t", -1)
+    lang = F.expr("substring(phrase, 1, length(phrase) - length(substring_index(phrase, '\t', -1)) - 1)")
+    n_words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    return found.select(lang.alias("lang"), phrase.alias("phrase"), n_words.alias("n_words"), "count")
 
 
 def _words_of(first: int | Column, n: int | Column) -> Column:
@@ -209,10 +201,11 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, t
     cut = cut.join(found.filter("n_words = 0").select("lang", F.col("count").alias("n")), "lang")
     exact = "(cast(a as decimal(17)) * cast(n as decimal(17)) * 1000BD) div (cast(l as decimal(17)) * cast(r as decimal(17)))"
     best = cut.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(F.expr(exact).alias("score"), "k", "l", "r")).alias("best"))
-    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score").withColumn(
-        "rank", F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)").cast("long")
-    )
-    return ranked.filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    for group in ("lang, pmod(xxhash64(phrase), 64)", "lang"):  # a language's phrases are thinned out before one task ranks them
+        rank = F.expr(f"row_number() over (partition by {group} order by score desc, a desc, phrase)").cast("long")
+        ranked = ranked.withColumn("rank", rank).filter(F.col("rank") <= top)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
