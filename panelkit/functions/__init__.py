@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are built-in Spark expressions."""
 
 from panelkit.functions.numbers import (
+    exact_percentage,
     is_count_text,
     percentage,
     ratio,
@@ -23,6 +24,7 @@ __all__ = [
     "after_first",
     "before_first",
     "city_key",
+    "exact_percentage",
     "is_count_text",
     "like_ignore_case",
     "normalize_name",

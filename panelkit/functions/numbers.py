@@ -62,6 +62,15 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def exact_percentage(num: str | Column, den: str | Column) -> Column:
+    """``num / den * 100`` on whole numbers kept as ``decimal(18,0)``; null on a 0 divisor.
+
+    The result is a ``decimal(38,16)`` with 17 exact places before the last is rounded, so
+    up to divisors of 50 billion it can be rounded to 6 places as if it were exact.
+    """
+    return F.try_divide(_col(num).cast("decimal(18,0)"), _col(den).cast("decimal(18,0)")) * 100
+
+
 def percentage(num: str | Column, den: str | Column) -> Column:
     """``num / den * 100`` in that order of operations, unrounded; null on a 0 divisor."""
     return ratio(num, den) * F.lit(100.0)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import (
+    exact_percentage,
     like_ignore_case,
     part_from_right as _part_from_right,
     percentage as _percentage,
@@ -27,7 +28,7 @@ from panelkit.operators.running import running_total
 from panelkit.plans import housing as H
 from panelkit.plans import vaccination as V
 from panelkit.plans.sqltext import sql_number, sql_pct, sql_whole
-from panelkit.sources import load_table
+from panelkit.sources import catalog, load_table
 from panelkit.sources.ingest import DEATHS_INGEST_SQL, deaths_ingest
 
 
@@ -59,25 +60,50 @@ def ingest_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_TYPED_SQL = DEATHS_INGEST_SQL
 
 
-def create_staging_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create the typed staging table, fill it and read it back."""
-    return V.covid_vaccination_staged(spark, base_dir)
+STAGED_POPULATION = "place STRING, day DATE, people DECIMAL(18,0)"
 
-CREATE_STAGING_TABLE_SQL = V.VACCINATION_STAGED_SQL
 
+def create_staging_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new table with declared types, which convert the panel's populations on the way in."""
+    catalog.drop_table_if_exists(spark, "staged_population")
+    catalog.create_staging_table(spark, "staged_population", STAGED_POPULATION)
+    catalog.insert_select(spark, "staged_population", _deaths(spark, base_dir).select("location", "date", "population"))
+    return spark.table("staged_population")
+
+CREATE_STAGING_TABLE_SQL = """
+SELECT location AS place, CAST(date AS DATE) AS day, CAST(population AS DECIMAL(18,0)) AS people FROM covid_deaths
+"""
 
-def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Insert the joined running totals into the staging table by position."""
-    return V.covid_vaccination_staged(spark, base_dir)
 
-INSERT_SELECT_SQL = V.VACCINATION_STAGED_SQL
+def insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two inserts into one table, by position: the source columns have other names."""
+    catalog.drop_table_if_exists(spark, "staged_counts")
+    catalog.create_staging_table(spark, "staged_counts", "place STRING, source STRING, reported BIGINT")
+    for table in ("covid_deaths", "covid_vaccinations"):
+        counts = load_table(spark, base_dir, table).groupBy("location").agg(F.count(F.lit(1)).cast("string").alias("place"))
+        catalog.insert_select(spark, "staged_counts", counts.select("location", F.lit(table).alias("name"), "place"))
+    return spark.table("staged_counts")
+
+INSERT_SELECT_SQL = """
+SELECT location AS place, 'covid_deaths' AS source, count(*) AS reported FROM covid_deaths GROUP BY location
+UNION ALL
+SELECT location, 'covid_vaccinations', count(*) FROM covid_vaccinations GROUP BY location
+"""
 
 
 def drop_table_if_exists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-create the staging table, dropping the previous one first."""
-    return V.covid_vaccination_staged(spark, base_dir)
+    """A table filled, dropped, and made again with other columns; only the second filling is left."""
+    deaths = _deaths(spark, base_dir)
+    for columns, rows in [
+        ("place STRING, day DATE", deaths.select("location", "date")),
+        ("continent STRING", deaths.select("continent").distinct()),
+    ]:
+        catalog.drop_table_if_exists(spark, "staged_places")
+        catalog.create_staging_table(spark, "staged_places", columns)
+        catalog.insert_select(spark, "staged_places", rows)
+    return spark.table("staged_places")
 
-DROP_TABLE_IF_EXISTS_SQL = V.VACCINATION_STAGED_SQL
+DROP_TABLE_IF_EXISTS_SQL = "SELECT DISTINCT continent FROM covid_deaths"
 
 
 def create_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,13 +114,11 @@ CREATE_VIEW_SQL = V.VACCINATION_VIEW_SQL
 
 
 def cte(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A named intermediate relation (a DataFrame variable) renamed by position."""
+    """A named intermediate relation (a DataFrame variable) whose columns are renamed by position."""
     named = V.covid_vaccination_progress(spark, base_dir).drop("population_vaccination_percentage")
-    return named.toDF(
-        "continent", "location", "date", "population", "new_vaccinations", "rolling_total_vaccinations"
-    )
+    return named.toDF("region", "place", "day", "people", "doses", "doses_so_far")
 
-CTE_SQL = V.VACCINATION_VIEW_SQL
+CTE_SQL = f"WITH named(region, place, day, people, doses, doses_so_far) AS ({V.VACCINATION_VIEW_SQL}) SELECT * FROM named"
 
 
 # -- projections and predicates ---------------------------------------------------------------
@@ -253,10 +277,10 @@ GROUP_COUNT_SQL = H.VACANT_COUNTS_SQL
 
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct output rows (after a grouping they are already distinct)."""
-    return H.vacant_counts(_housing(spark, base_dir)).distinct()
+    """Each combination of land use and stored vacancy flag once."""
+    return _housing(spark, base_dir).select("LandUse", "SoldAsVacant").distinct()
 
-DISTINCT_ROWS_SQL = f"SELECT DISTINCT * FROM ({H.VACANT_COUNTS_SQL})"
+DISTINCT_ROWS_SQL = "SELECT DISTINCT LandUse, SoldAsVacant FROM housing"
 
 
 # -- windows ------------------------------------------------------------------------------------------
@@ -364,18 +388,19 @@ SELECT location, date, {sql_pct(sql_number('total_cases'), 'population')} AS pct
 
 
 def percentage_decimal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The percentage computed from whole-number decimal(18,0) measures."""
+    """The percentage of whole-number decimal(18,0) measures, divided as decimals."""
     d = _deaths(spark, base_dir).select(
         "location",
         "date",
         text_to_decimal("total_cases").alias("cases"),
         F.col("population").cast("decimal(18,0)").alias("pop"),
     )
-    return d.select("location", "date", "cases", "pop", _percentage("cases", "pop").alias("pct"))
+    return d.select("location", "date", "cases", "pop", exact_percentage("cases", "pop").alias("pct"))
 
 # Numeric text read exactly, then rounded half away from zero to whole numbers.
 PERCENTAGE_DECIMAL_SQL = f"""
-SELECT location, date, cases, pop, {sql_pct('cases', 'pop')} AS pct
+SELECT location, date, cases, pop,
+       CAST(CAST(cases AS HUGEINT) * 1000000000000000000 // NULLIF(CAST(pop AS HUGEINT), 0) AS DOUBLE) / 1e16 AS pct
 FROM (SELECT location, date,
              CASE WHEN regexp_full_match(trim(total_cases), '{NUMERIC_TEXT}')
                   THEN CAST(TRY_CAST(trim(total_cases) AS DECIMAL(38,10)) AS DECIMAL(18,0)) END AS cases,

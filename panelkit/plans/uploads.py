@@ -38,11 +38,15 @@ def upsert_panel(panel: DataFrame, reports: DataFrame) -> DataFrame:
     return kept.unionByName(replaced.select(*PANEL_COLUMNS))
 
 
+def deaths_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid rows of the exported deaths panel, with typed counts."""
+    return split_valid(load_table(spark, base_dir, "covid_deaths"), KEYS, DEATHS_COUNTS).rows
+
+
 def merged_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The upserted panel as a lazy plan: typed panel rows plus parsed reports."""
-    panel = split_valid(load_table(spark, base_dir, "covid_deaths"), KEYS, DEATHS_COUNTS).rows
     reports = report_rows(parse_lines(load_table(spark, base_dir, "deaths_upload_lines")))
-    return upsert_panel(panel, reports)
+    return upsert_panel(deaths_rows(spark, base_dir), reports)
 
 
 def panel_upsert(spark: SparkSession, base_dir: str, table: str = "deaths_panel_merged") -> DataFrame:

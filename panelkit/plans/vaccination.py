@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import percentage, text_to_decimal, text_to_number
+from panelkit.functions.numbers import NUMERIC_TEXT
 from panelkit.operators.running import cumulative_over_steps
-from panelkit.sources import load_table
-from panelkit.sources import catalog
+from panelkit.plans.uploads import deaths_rows, merged_panel
+from panelkit.sources import catalog, load_table
+from panelkit.sources.tables import table_path
 
 KEYS = ["location", "date"]
 PROGRESS_COLUMNS = [
@@ -176,8 +178,6 @@ def publish_progress_view(
     """Publish the running totals as a view over the Parquet tables at the two paths
     and read it back.  The view holds no rows: each read sees the current files.
     Publishing again replaces the definition."""
-    from panelkit.functions.numbers import NUMERIC_TEXT
-
     sql = PROGRESS_VIEW_SQL.format(
         deaths=f"parquet.`{deaths_path}`",
         vaccinations=f"parquet.`{vaccinations_path}`",
@@ -189,8 +189,6 @@ def publish_progress_view(
 
 def covid_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running vaccination totals published as a view and read through it."""
-    from panelkit.sources.tables import table_path
-
     return publish_progress_view(
         spark,
         table_path(base_dir, "covid_deaths"),
@@ -198,6 +196,45 @@ def covid_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# -- published for other sessions ------------------------------------------------------
+
+# Whole-number decimals divide exactly enough to be rounded to 6 places.
+REPORT_VIEW_SQL = """
+SELECT continent, location, date, population, new_vaccinations, rolling_total_vaccinations,
+       CAST(round(try_divide(rolling_total_vaccinations, population) * 100, 6) AS DECIMAL(38,6))
+         AS population_vaccination_percentage
+FROM (
+  SELECT continent, location, date, CAST(population AS DECIMAL(18,0)) AS population, new_vaccinations,
+         CAST(rolling_total_vaccinations AS DECIMAL(18,0)) AS rolling_total_vaccinations
+  FROM ({progress})
+)
+"""
+
+
+def publish_report_view(spark: SparkSession, panel: str, vaccinations: str, view: str = "vaccination_report") -> None:
+    """Publish vaccination progress over two catalog tables as a view for later charts.
+
+    The view is kept in the catalog and stores no rows.  Any session that shares the catalog
+    can read it, and sees whatever rows the tables hold by then.  Publishing again replaces
+    the definition.
+    """
+    progress = PROGRESS_VIEW_SQL.format(deaths=panel, vaccinations=vaccinations, numeric=NUMERIC_TEXT.replace("\\", "\\\\"))
+    catalog.publish_view(spark, view, REPORT_VIEW_SQL.format(progress=progress), lasting=True)
+
+
+def vaccination_report_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vaccination progress read through the published view after reports were merged.
+
+    The view is published over the panel as exported; then the received reports are merged
+    into the stored panel, and another session reads the view.
+    """
+    catalog.write_snapshot(spark, deaths_rows(spark, base_dir), "report_panel")
+    catalog.register_table(spark, "report_vaccinations", table_path(base_dir, "covid_vaccinations"))
+    publish_report_view(spark, "report_panel", "report_vaccinations")
+    catalog.write_snapshot(spark, merged_panel(spark, base_dir), "report_panel")
+    return spark.newSession().table("vaccination_report")
+
+
 # -- reference SQL --------------------------------------------------------------------
 
 # Vaccination progress stated directly: the window runs over the joined rows with the

@@ -28,8 +28,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below the shared folder, one per call."""
     return "/".join([shared_dir(spark), *parts, f"run-{uuid.uuid4().hex}"])
-
-
-def stable_location(spark: SparkSession, *parts: str) -> str:
-    """A fixed folder below the shared folder, e.g. for a stream's checkpoint."""
-    return "/".join([shared_dir(spark), *parts])

@@ -12,7 +12,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelkit.session import fresh_location
 
@@ -55,13 +54,31 @@ def insert_select(spark: SparkSession, name: str, rows: DataFrame) -> None:
     converted.write.insertInto(name)
 
 
-def publish_view(spark: SparkSession, name: str, sql: str) -> None:
-    """Create or replace a session view named ``name`` defined by ``sql``.
+def publish_view(spark: SparkSession, name: str, sql: str, lasting: bool = False) -> None:
+    """Create or replace a view named ``name`` defined by ``sql``.
 
     The view stores the query text, not rows; every read re-plans it over the current
-    files of the tables it names.
+    files of the tables it names.  A ``lasting`` view is kept in the catalog, where other
+    sessions find it; it can only name what the catalog or a path holds.  Otherwise the view
+    ends with its session.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_check_name(name)} AS {sql}")
+    kind = "VIEW" if lasting else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {_check_name(name)} AS {sql}")
+
+
+def register_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let catalog table ``name`` stand for the Parquet files at ``location``.
+
+    An existing table with the same columns is repointed in one step, so readers never find
+    it missing.
+    """
+    if spark.catalog.tableExists(_check_name(name)):
+        if spark.table(name).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        drop_table_if_exists(spark, name)
+    spark.catalog.createTable(name, path=location, source="parquet")
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -73,11 +90,5 @@ def write_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     location = fresh_location(spark, "tables", name)
     df.write.parquet(location)
-    drop_table_if_exists(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
+    register_table(spark, name, location)
     return spark.read.parquet(location)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    return spark.createDataFrame([], schema)
