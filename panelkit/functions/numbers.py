@@ -38,7 +38,9 @@ def text_to_whole(c: str | Column, empty_as: int | None = 0) -> Column:
     t = F.trim(_col(c))
     empty = F.lit(empty_as).cast("bigint")
     exact = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,18)"))
-    return F.when(t == "", empty).when(exact % 1 == 0, exact.try_cast("bigint"))
+    # A decimal keeps 18 places; '1e-30' becomes 0 there but isn't whole.
+    is_whole = (exact % 1 == 0) & ((exact != 0) | (t.try_cast("double") == 0))
+    return F.when(t == "", empty).when(is_whole, exact.try_cast("bigint"))
 
 
 def text_to_decimal(c: str | Column, precision: int = 18, scale: int = 0) -> Column:

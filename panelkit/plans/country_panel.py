@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import text_to_number
+from panelkit.functions import percentage, text_to_number
 from panelkit.plans.sqltext import sql_number
 from panelkit.plans.vaccination import country_rows, dose_count
 from panelkit.sources.catalog import write_snapshot
@@ -92,6 +92,67 @@ def deaths_by_coverage(panel: DataFrame) -> DataFrame:
     return summed.withColumn("daily_deaths_per_million", F.col("new_deaths") / F.col("person_days") * 1_000_000)
 
 
+def epidemic_waves(panel: DataFrame, gap: int = 14) -> DataFrame:
+    """The waves of each country's epidemic, by date.
+
+    ``panel`` is a clean panel.  A day is high if its week has more cases a day than the
+    country had on average; high days at most ``gap`` days apart are one wave.  The wave's
+    deaths, cases and peak are those of all its days, its coverage that of its first day.
+    """
+    in_order = Window.partitionBy("location").orderBy("day")
+    country = Window.partitionBy("location")
+    cases, deaths = (F.coalesce(c, F.lit(0.0)) for c in ("new_cases", "new_deaths"))
+    days = panel.select("location", "day", "population", "rolling_total_vaccinations", cases.alias("cases"), deaths.alias("deaths"))
+    days = days.withColumns(
+        {
+            "week_cases": F.sum("cases").over(in_order.rowsBetween(-6, 0)),
+            "all_cases": F.sum("cases").over(country),
+            "n_days": F.count(F.lit(1)).over(country),
+        }
+    )
+    # week_cases / 7 > all_cases / n_days, in whole numbers
+    high = F.when(F.col("week_cases") * F.col("n_days") > F.col("all_cases") * 7, F.col("day"))
+    last = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.min("high").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    days = days.withColumn("high", high).withColumns({"last_high": last, "next_high": following})
+    begins = F.col("high").isNotNull() & (F.col("last_high").isNull() | (F.datediff("high", "last_high") > gap))
+    inside = F.col("high").isNotNull() | (F.datediff("next_high", "last_high") <= gap)
+    waves = days.withColumn("wave", F.count_if(begins).over(in_order)).filter(inside)
+    coverage = percentage("rolling_total_vaccinations", "population")
+    summed = waves.groupBy("location", F.col("wave").cast("int").alias("wave")).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.min(F.struct((-F.col("week_cases")).alias("minus_cases"), "day")).getField("day").alias("peak_day"),
+        F.sum("cases").alias("new_cases"),
+        F.sum("deaths").alias("new_deaths"),
+        F.min(F.struct("day", coverage.alias("share"))).getField("share").alias("population_vaccination_percentage"),
+    )
+    return summed.select(
+        "location", "wave", "first_day", "last_day", "peak_day", "new_cases", "new_deaths",
+        percentage("new_deaths", "new_cases").alias("death_percentage"), "population_vaccination_percentage",
+    )
+
+
+def course_milestones(deaths: DataFrame, vaccinations: DataFrame, full_courses: DataFrame) -> DataFrame:
+    """When each share of a country's people had a first dose and a full course.
+
+    One row per country and threshold that either of the two reaches; a date is null if its
+    threshold was never reached, and a later, lower count doesn't undo it.
+    """
+    people = country_rows(deaths).groupBy("location").agg(F.max("population").alias("population")).filter("population > 0")
+
+    def reached(reports: DataFrame, count: str, out: str) -> DataFrame:
+        share = F.max(text_to_number(count)).alias("n")
+        days = reports.groupBy("location", F.to_date("date").alias("day")).agg(share).join(people, "location")
+        passed = F.array(*[F.when(F.col("n") >= F.col("population") * percent / 100, percent) for percent in COVERAGE_FROM[1:]])
+        passed = days.select("location", "day", F.explode(F.array_compact(passed)).alias("threshold_percent"))
+        return passed.groupBy("location", "threshold_percent").agg(F.min("day").alias(out))
+
+    first = reached(vaccinations, "people_vaccinated", "first_dose_date")
+    full = reached(full_courses, "people_fully_vaccinated", "full_course_date")
+    return first.join(full, ["location", "threshold_percent"], "full").withColumn("days_between", F.datediff("full_course_date", "first_dose_date"))
+
+
 def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_panel(load_table(spark, base_dir, "covid_deaths"), load_table(spark, base_dir, "covid_vaccinations"))
 
@@ -106,6 +167,16 @@ def covid_deaths_by_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return deaths_by_coverage(_panel(spark, base_dir))
 
 
+def covid_waves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The waves of every country's epidemic."""
+    return epidemic_waves(_panel(spark, base_dir))
+
+
+def covid_full_course_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When 1, 10, 50 and 100 percent of each country's people were vaccinated."""
+    return course_milestones(*(load_table(spark, base_dir, name) for name in ("covid_deaths", "covid_vaccinations", "covid_full_courses")))
+
+
 # -- reference SQL -------------------------------------------------------------------------
 
 CLEAN_PANEL_SQL = f"""
@@ -142,3 +213,20 @@ SELECT continent,
        coalesce(sum(new_deaths), 0) / sum(population) * 1000000 AS daily_deaths_per_million
 FROM ({CLEAN_PANEL_SQL}) WHERE population > 0 GROUP BY ALL
 """
+
+FULL_COURSE_MILESTONES_SQL = f"""
+WITH p AS (
+  SELECT location, max(population) AS population FROM covid_deaths WHERE continent IS NOT NULL GROUP BY location HAVING max(population) > 0
+), r AS (
+  SELECT location, CAST(date AS DATE) AS day, {sql_number('people_vaccinated')} AS once, NULL AS fully FROM covid_vaccinations
+  UNION ALL
+  SELECT location, CAST(date AS DATE), NULL, {sql_number('people_fully_vaccinated')} FROM covid_full_courses
+), m AS (
+  SELECT location, CAST(threshold AS INTEGER) AS threshold_percent,
+         min(day) FILTER (once >= population * threshold / 100) AS first_dose_date,
+         min(day) FILTER (fully >= population * threshold / 100) AS full_course_date
+  FROM r JOIN p USING (location), (VALUES (1), (10), (50), (100)) AS t(threshold) GROUP BY ALL
+)
+SELECT *, CAST(full_course_date - first_dose_date AS INTEGER) AS days_between
+FROM m WHERE first_dose_date IS NOT NULL OR full_course_date IS NOT NULL
+"""

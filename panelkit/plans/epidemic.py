@@ -609,10 +609,11 @@ def doubling_time(deaths: DataFrame) -> DataFrame:
         import pandas as pd
 
         day_min = pdf.groupby("date", sort=True)["total_cases"].min()
-        days = day_min.index.to_numpy(dtype="datetime64[D]")
+        times = day_min.index.to_numpy(dtype="datetime64[us]")
+        days = times.astype("datetime64[D]")
         mins = day_min.to_numpy(dtype="float64")
         asked = pdf[pdf["total_cases"] > 0]
-        pos = np.searchsorted(days, asked["date"].to_numpy(dtype="datetime64[D]"), side="left")
+        pos = np.searchsorted(times, asked["date"].to_numpy(dtype="datetime64[us]"), side="left")
         gaps = []
         for i, tc in zip(pos, asked["total_cases"].to_numpy(dtype="float64")):
             hits = np.nonzero(mins[:i] * 2.0 <= tc)[0]

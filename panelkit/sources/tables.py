@@ -40,6 +40,9 @@ COVID_VACCINATIONS = _schema(
     "new_tests string, total_vaccinations string, people_vaccinated string, "
     "new_vaccinations string"
 )
+COVID_FULL_COURSES = _schema(
+    "iso_code string, location string, date timestamp_ntz, people_fully_vaccinated string"
+)
 DEATHS_UPLOAD_LINES = _schema(
     "file_name string, line_no int, line string, received_at timestamp_ntz"
 )
@@ -54,6 +57,7 @@ HOUSING = _schema(
 SCHEMAS: dict[str, T.StructType] = {
     "covid_deaths": COVID_DEATHS,
     "covid_vaccinations": COVID_VACCINATIONS,
+    "covid_full_courses": COVID_FULL_COURSES,
     "deaths_upload_lines": DEATHS_UPLOAD_LINES,
     "housing": HOUSING,
 }

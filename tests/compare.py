@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["covid_deaths", "covid_vaccinations", "deaths_upload_lines", "housing"]
+TABLES = ["covid_deaths", "covid_vaccinations", "covid_full_courses", "deaths_upload_lines", "housing"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

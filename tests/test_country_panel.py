@@ -15,7 +15,9 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    "job,sql", [(C.covid_clean_panel, C.CLEAN_PANEL_SQL), (C.covid_deaths_by_coverage, C.DEATHS_BY_COVERAGE_SQL)], ids=["panel", "coverage"]
+    "job,sql",
+    [(C.covid_clean_panel, C.CLEAN_PANEL_SQL), (C.covid_deaths_by_coverage, C.DEATHS_BY_COVERAGE_SQL), (C.covid_full_course_milestones, C.FULL_COURSE_MILESTONES_SQL)],
+    ids=["panel", "coverage", "milestones"],
 )
 def test_matches_reference_sql(spark, sf0001, odd, job, sql):
     assert_same_rows(job(spark, sf0001), sf0001, sql)
@@ -55,6 +57,30 @@ def test_a_rerun_replaces_the_panel(spark, sf0001):
     assert spark.table("panel_for_test").count() == first == spark.table("panel_for_test").select("location", "day").distinct().count()
 
 
+def test_waves_match_brute_force(spark, sf001):
+    panel = C.covid_clean_panel(spark, sf001)
+    series = {}
+    for r in panel.orderBy("location", "day").collect():
+        series.setdefault(r["location"], []).append(r)
+    expected = []
+    for place, rows in series.items():
+        cases, deaths = [r["new_cases"] or 0 for r in rows], [r["new_deaths"] or 0 for r in rows]
+        week = [sum(cases[max(0, i - 6) : i + 1]) for i in range(len(rows))]
+        waves = []
+        for i in (i for i, w in enumerate(week) if w * len(rows) > 7 * sum(cases)):
+            if waves and i - waves[-1][1] <= 14:
+                waves[-1][1] = i
+            else:
+                waves.append([i, i])
+        for n, (a, b) in enumerate(waves, 1):
+            peak = max(range(a, b + 1), key=lambda i: (week[i], -i))
+            total, dead, start = sum(cases[a : b + 1]), sum(deaths[a : b + 1]), rows[a]
+            share = start["rolling_total_vaccinations"] / start["population"] * 100 if start["population"] else None
+            expected.append((place, n, start["day"], rows[b]["day"], rows[peak]["day"], total, dead, dead / total * 100 if total else None, share))
+    found = sorted(map(tuple, C.epidemic_waves(panel).collect()))
+    assert len({r[0] for r in found}) > 2 and found == sorted(expected)
+
+
 REPORTS = "location string, date timestamp_ntz, received_at timestamp_ntz, line_no int, file_name string, total_cases long, new_cases double, total_deaths long, new_deaths double"
 
 

@@ -156,3 +156,20 @@ def test_reporting_lag_by_location_matches_brute_force(spark, sf001, odd):
             assert g.min_lag_days == w["min"] and g.max_lag_days == w["max"]
             assert abs(g.avg_lag_days - w["mean"]) < 1e-9
             assert g.late_days == late[loc]
+
+
+def test_tiny_fractions_are_not_whole(spark):
+    texts = ["1e-30", "-1E-25", "0", "0.000", "0e5", "-0", "7.0"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in rows.orderBy("i").select(text_to_whole("t")).collect()] == [None, None, 0, 0, 0, 0, 7]
+
+
+def test_doubling_time_tells_times_of_one_day_apart(spark):
+    import datetime as dt
+
+    from panelkit.plans.epidemic import doubling_time
+
+    hours = [(0, "5"), (12, "10"), (36, "25")]
+    rows = [("Asia", "Oz", dt.datetime(2021, 3, 1) + dt.timedelta(hours=h), n) for h, n in hours]
+    found = doubling_time(spark.createDataFrame(rows, "continent string, location string, date timestamp_ntz, total_cases string"))
+    assert [r["doubling_days"] for r in found.orderBy("date").collect()] == [None, 0, 1]
