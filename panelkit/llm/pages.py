@@ -13,8 +13,9 @@ scripts, comments by readers and the like) are left out by their tag, role or cl
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,11 +27,11 @@ from panelkit.llm.storage import read_table
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-    "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-    "time", "tt", "u", "var", "wbr",
+    "ins", "kbd", "label", "mark", "math", "mfrac", "mi", "mn", "mo", "mroot", "mrow", "msqrt", "msub", "msup", "mtext",
+    "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 NEVER_TEXT = {
-    "applet", "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "math", "menu",
+    "applet", "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu",
     "nav", "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
 NEVER_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
@@ -42,6 +43,12 @@ FURNITURE = {
     "promotion", "related", "respond", "replies", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor",
     "sponsored", "subscribe", "subscription", "toolbar", "widget", "widgets",
 }
+# These mark furniture only in names made of nothing else, so not in "market-share" or "privacy-notice".
+AMBIGUOUS = {"banner", "menu", "notice", "promotion", "related", "replies", "respond", "share", "sharing", "skip", "social"}
+NEUTRAL = {
+    "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "footer", "header", "icons", "inner", "item",
+    "items", "left", "link", "links", "list", "main", "media", "mobile", "page", "post", "posts", "right", "section", "site", "this", "to", "top", "wrap", "wrapper",
+}
 # A name such as "with-sidebar" or "comments-open" describes the page around it.
 STATES = {"has", "is", "no", "open", "with", "without"}
 ROOTS = {"article", "body", "html", "main"}
@@ -55,7 +62,9 @@ PUNCTUATION = re.compile(r"[.,;:!?¿¡…。，、；：！？]")
 SMOOTHING = (0.25, 0.5, 0.25)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool, keep_forms: bool) -> bool:
+    if tag == "form" and keep_forms:
+        return False
     if tag in NEVER_TEXT or (tag == "header" and not in_article):
         return True
     if tag in ROOTS:
@@ -67,60 +76,83 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
         return True
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()))
-        if words & FURNITURE and not words & STATES:
+        marks = words & FURNITURE
+        if marks and not words & STATES and (marks - AMBIGUOUS or words <= FURNITURE | NEUTRAL):
             return True
     return False
 
 
+@dataclass
+class _Element:
+    """An open element: its number, tag path and what holds for the text inside it."""
+
+    tag: str
+    number: int
+    path: int
+    is_furniture: bool
+    in_article: bool
+
+
 class _Blocks(HTMLParser):
-    """Collects text blocks as (tag path, ancestor element numbers, text)."""
+    """Collects text blocks as (tag path, element, text); paths and elements are numbers.
+
+    ``parents`` has the parent of each element that isn't inline; the page itself is 0.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, keep_forms: bool) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, tuple[int, ...], str]] = []
-        self._open: list[tuple[str, int, bool]] = []  # tag, element number, furniture
-        self._count = 0
+        self.blocks: list[tuple[int, int, str]] = []
+        self.parents = [0]
+        self._keep_forms = keep_forms
+        self._paths: dict[tuple[int, str], int] = {}
+        self._open = [_Element("", 0, 0, False, False)]
+        self._tags: Counter[str] = Counter()
         self._text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            blocks = [(tag, number) for tag, number, _ in self._open if tag not in INLINE]
-            self.blocks.append(("/".join(t for t, _ in blocks), tuple(n for _, n in blocks), text))
+            self.blocks.append((self._open[-1].path, self._open[-1].number, text))
 
     def _close_to(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self._open[depth:]):
+        if any(element.tag not in INLINE for element in self._open[depth:]):
             self.end_block()
+        self._tags.subtract(element.tag for element in self._open[depth:])
         del self._open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
             closes = CLOSES.get(tag, {"p", "h1", "h2", "h3", "h4", "h5", "h6"})
-            for depth in range(len(self._open) - 1, -1, -1):
-                if self._open[depth][0] in closes:
+            for depth in range(len(self._open) - 1 if any(self._tags[t] for t in closes) else 0, 0, -1):
+                if self._open[depth].tag in closes:
                     self._close_to(depth)
                     break
-                if self._open[depth][0] in SCOPES:
+                if self._open[depth].tag in SCOPES:
                     break
         elif tag == "br":
             self._text.append(" ")
         if tag in VOID:
             return
-        self._count += 1
-        in_article = any(t in ("article", "main") for t, _, _ in self._open)
-        hidden = bool(self._open and self._open[-1][2]) or _is_furniture(tag, dict(attrs), in_article)
-        self._open.append((tag, self._count, hidden))
+        outer = self._open[-1]
+        is_furniture = outer.is_furniture or _is_furniture(tag, dict(attrs), outer.in_article, self._keep_forms)
+        number, path = outer.number, outer.path
+        if tag not in INLINE:
+            self.parents.append(number)
+            number, path = len(self.parents) - 1, self._paths.setdefault((path, tag), len(self._paths) + 1)
+        self._open.append(_Element(tag, number, path, is_furniture, outer.in_article or tag in ("article", "main")))
+        self._tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
-                self._close_to(depth)
-                return
+        if self._tags[tag]:
+            depth = len(self._open) - 1
+            while self._open[depth].tag != tag:
+                depth -= 1
+            self._close_to(depth)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not self._open[-1].is_furniture:
             self._text.append(data)
 
 
@@ -135,10 +167,13 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     A block is selected if its path's fused score is at least ``threshold`` times the
     page's mean score, weighted by text length.
     """
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
+    for keep_forms in (False, True):  # some pages are one large form
+        parser = _Blocks(keep_forms)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_block()
+        if parser.blocks or not re.search("<form", html or "", re.IGNORECASE):
+            break
     blocks = parser.blocks
     if not blocks:
         return ""
@@ -153,12 +188,13 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     # The mean is of square roots, so one very long block doesn't hide the others.
     total = sum(len(text) for _, _, text in blocks)
     mean = (sum(s**0.5 * len(text) for s, (_, _, text) in zip(scores, blocks, strict=True)) / total) ** 2
-    parents = {
-        numbers[-2] if len(numbers) > 1 else 0
-        for score, (_, numbers, _) in zip(scores, blocks, strict=True)
-        if score >= threshold * mean
-    }
-    return "\n".join(text for _, numbers, text in blocks if 0 in parents or parents.intersection(numbers))
+    inside = [False] * len(parser.parents)
+    for score, (_, element, _) in zip(scores, blocks, strict=True):
+        if score >= threshold * mean:
+            inside[parser.parents[element]] = True
+    for element, parent in enumerate(parser.parents):  # parents come first
+        inside[element] |= inside[parent]
+    return "\n".join(text for _, element, text in blocks if inside[element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
