@@ -40,6 +40,7 @@ OFFSETS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)
 MIXERS = _random.integers(1, 2**63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Buckets of more members are compared in blocks.
 SMALL_BUCKET, BLOCK = 32, 500
+BLOCK_BYTES = 32 << 20  # of full sets; very long documents get smaller blocks
 SIGNATURE = "digest binary, n_shingles long, bands array<long>, planes array<long>"
 
 
@@ -175,11 +176,16 @@ def _similar(block: pd.DataFrame, threshold: int) -> pd.DataFrame:
 
 def _compared(rows: DataFrame, group: str, compare: Callable[[pd.DataFrame, int], pd.DataFrame], threshold: int) -> DataFrame:
     """Ties ``a, b`` found by ``compare`` within each ``group``, one task per pair of blocks."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+    n_blocks = F.ceil(F.count(F.lit(1)) / BLOCK)
+    if "_set" in rows.columns:
+        n_blocks = F.greatest(n_blocks, F.ceil(F.sum(F.length("_set")) / BLOCK_BYTES))
+    sizes = rows.groupBy(group).agg(n_blocks.cast("int").alias("_blocks"))
     sides = rows.join(sizes, group).withColumn("side", F.pmod(F.xxhash64("node"), F.col("_blocks").cast("long")).cast("int"))
     sides = sides.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     pairs = sides.withColumns({"low": F.least("side", "_other"), "high": F.greatest("side", "_other")}).drop("_other", "_blocks")
-    found = pairs.groupBy(group, "low", "high").applyInPandas(lambda block: compare(block, threshold), "a long, b long")
+    # Rows may lie together by group already, which would leave all of a large one to one task.
+    dealt = pairs.repartition(group, "low", "high")
+    found = dealt.groupBy(group, "low", "high").applyInPandas(lambda block: compare(block, threshold), "a long, b long")
     return written(found.filter("a != b").distinct(), "duplicate-ties")
 
 

@@ -8,8 +8,10 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 
 from panelkit.llm import boilerplate, chat, duplicates, mixing, packing, pages, privacy, quality, tokens, toxicity, vectors
+from panelkit.llm.storage import written
 
 DOCUMENTS = "doc_id long, text string, source string, node long"  # node: a name that operators use inside
 
@@ -214,3 +216,22 @@ def test_packing_loses_nothing(spark):
     ends = (packed["offset"] + packed["length"]).groupby(packed["sequence_id"])
     assert (ends.shift(fill_value=0) == packed["offset"]).all() and ends.max().max() <= 128
     assert packed["sequence_id"].nunique() <= 1.05 * packed["length"].sum() / 128 + 1
+
+
+def test_block_pairs_of_a_large_bucket_spread_over_tasks(spark, monkeypatch):
+    def task_of(block, threshold):
+        from pyspark import TaskContext
+
+        return pd.DataFrame({"a": [TaskContext.get().partitionId()], "b": [-1]})
+
+    monkeypatch.setattr(duplicates, "BLOCK", 100)
+    rows = written(spark.range(1000).selectExpr("id as node", "if(id < 990, 7L, id) as bucket"), "test")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert duplicates._compared(rows, "bucket", task_of, 85).select("a").distinct().count() == 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
