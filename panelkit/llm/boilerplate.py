@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.storage import read_table, written
+from panelkit.llm.storage import free_name, read_table, written
 
 
 def _key(line: Column) -> Column:
@@ -46,11 +46,12 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", max_ratio: float =
         .agg(F.collect_list("_line").alias("_boilerplate"))
     )
     frequent = written(frequent, "boilerplate")
-    joined = pages.withColumn("_site", name).join(frequent, "_site", "left")
+    key, lines = free_name(pages, "_site"), free_name(pages, "_boilerplate")
+    joined = pages.withColumn(key, name).join(frequent.withColumnsRenamed({"_site": key, "_boilerplate": lines}), key, "left")
     left_over = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _key(line))), "\n"
+        F.filter(F.split("text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains(lines, _key(line))), "\n"
     )
-    return joined.withColumn("text", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(left_over)).select(*pages.columns)
+    return joined.withColumn("text", F.when(F.col(lines).isNull(), F.col("text")).otherwise(left_over)).select(*pages.columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:

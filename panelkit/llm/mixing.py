@@ -100,7 +100,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float], source: str = "
     # neither a large source nor the list of its chunks gets large in one task.
     chunks = max(1, math.isqrt(documents.count()))
     order = F.xxhash64(F.col("doc_id"))
-    keyed = documents.withColumns({"_source": name, "_order": order, "_chunk": F.shiftrightunsigned(order, 32) % chunks})
+    kept = [documents[column] for column in documents.columns if column.lower() not in ("mix_slot", "mix_place")]
+    keyed = documents.select(F.struct(*kept).alias("_row"), name.alias("_source"), order.alias("_order"), (F.shiftrightunsigned(order, 32) % chunks).alias("_chunk"))
     sizes = keyed.groupBy("_source", "_chunk").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = written(sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))), "mix-chunks")
@@ -114,7 +115,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float], source: str = "
         .groupBy("_source", "_chunk", "_start")
         .agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
     )
-    within = Window.partitionBy("_source", "_chunk").orderBy("_order", "doc_id")
+    within = Window.partitionBy("_source", "_chunk").orderBy("_order", "_row.doc_id")
     numbered = keyed.withColumn("_number", F.row_number().over(within) - 1).join(written(of_chunk, "mix-slots"), ["_source", "_chunk"])
     number = F.col("_start") + F.col("_number")
     in_block = F.floor(number / block)
@@ -122,7 +123,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float], source: str = "
     placed = numbered.withColumns(
         {"mix_slot": F.coalesce(slot, F.lit(2**62) + in_block).cast("long"), "mix_place": (number % block).cast("int")}
     )
-    return placed.select(*documents.columns, "mix_slot", "mix_place")
+    return placed.select("_row.*", "mix_slot", "mix_place")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

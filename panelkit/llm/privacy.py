@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.storage import read_table, written
+from panelkit.llm.storage import free_name, read_table, written
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive quantifiers keep matching linear on long runs; \G lets a search go on where
@@ -176,7 +176,8 @@ def sanitise(documents: DataFrame, **limits: float) -> DataFrame:
     """
     spans = find_personal_data(documents, **limits).dropDuplicates(["doc_id", "text_hash"])
     by_place = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    spans = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), by_place.alias("_at"))
+    key, text_hash, places = (free_name(documents, name) for name in ("_id", "_hash", "_places"))
+    spans = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash), by_place.alias(places))
 
     def replace(state: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -189,10 +190,10 @@ def sanitise(documents: DataFrame, **limits: float) -> DataFrame:
     def finish(state: Column) -> Column:
         return F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
-    clean = F.aggregate("_at", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, finish)
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == F.col("_hash"))
+    clean = F.aggregate(places, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, finish)
+    same = documents["doc_id"].eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == F.col(text_hash))
     joined = documents.join(spans, same, "left")
-    return joined.withColumn("text", F.when(F.col("_at").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
+    return joined.withColumn("text", F.when(F.col(places).isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
