@@ -9,17 +9,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 
-# Room for about 100 MB; a full memory starts again, which costs time but no accuracy.
-REMEMBERED = 500_000
-AT_ONCE = 1000
-# An ASCII control character that stands between words; words that hold it go alone.
-SEPARATOR = "\x01"
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+# Words in each of two generations, about 60 MB.  A full one becomes the older one, and the
+# older one before it is forgotten but for the words that were used again since.
+REMEMBERED = 300_000
 # Marks after a word of ASCII letters are tokens of their own, and case makes no difference.
 WORD_AND_MARKS = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([.,;:!?|&*$%#]*)")
+# Words of lower-case ASCII letters that the model alone encodes as the whole tokenizer does.
+PLAIN_PROBES = ("a", "the", "tokenizers", "erstqzxjwv")
 # Texts and parts with the same ids in every vocabulary that this holds for.
 PROBES = {
     "one two": ("one", "two"),
@@ -30,6 +35,41 @@ PROBES = {
 _models: dict[int, Encoder] = {}
 
 
+class _Words(dict[bytes, bytes]):
+    """Ids of words, worked out when first asked for; two generations are remembered."""
+
+    def __init__(self, model: Tokenizer) -> None:
+        super().__init__()
+        self._model = model
+        self._older: dict[bytes, bytes] = {}
+        self._plain = all(model.encode(probe, add_special_tokens=False).ids == self._plain_ids(probe) for probe in PLAIN_PROBES)
+
+    def _plain_ids(self, word: str) -> list[int]:
+        """Ids without normalising and splitting, which changes nothing about plain words."""
+        return [token.id for token in self._model.model.tokenize(word)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            parts = WORD_AND_MARKS.fullmatch(word)
+            if parts and parts[2]:
+                ids = self[parts[1].lower()] + self[parts[2]]
+            elif parts and not word.islower():
+                ids = self[word.lower()]
+            elif self._plain and word.isalpha() and word.islower():
+                ids = array("I", self._plain_ids(word.decode())).tobytes()
+            else:
+                ids = array("I", self._model.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def make_room(self) -> None:
+        """Start a new generation if this one is full."""
+        if len(self) > REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+
+
 class Encoder:
     """One vocabulary, given as a ``tokenizers`` JSON text, and the words seen so far."""
 
@@ -37,49 +77,20 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_str(vocabulary)
-        self._known: dict[bytes, bytes] = {}
-        mark = self._ids(SEPARATOR)
-        self._mark = int(mark[0]) if len(mark) == 1 else None
-        self._by_word = self._mark is not None and all(
-            self._ids(probe).tolist() == [i for part in parts for i in self._ids(part)] for probe, parts in PROBES.items()
-        )
+        self._words = _Words(self._model)
+        self._by_word = all(self._ids(probe).tolist() == [i for part in parts for i in self._ids(part)] for probe, parts in PROBES.items())
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._model.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode unseen words, by parts where the parts' ids make up the word's."""
-        parts = {w: (m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in words}
-        unseen = [p for p in {p for ps in parts.values() for p in ps} if p and p not in self._known]
-        alone = [w for w in unseen if SEPARATOR.encode() in w]
-        self._known.update((w, self._ids(w.decode()).tobytes()) for w in alone)
-        joined = [w for w in unseen if SEPARATOR.encode() not in w]
-        for at in range(0, len(joined), AT_ONCE):
-            part = joined[at : at + AT_ONCE]
-            ids = self._ids(f" {SEPARATOR} ".join(w.decode() for w in part))
-            marks = np.flatnonzero(ids == self._mark)
-            raw = ids.tobytes()
-            starts, ends = [0, *(4 * (marks + 1)).tolist()], [*(4 * marks).tolist(), len(raw)]
-            self._known.update((w, raw[a:b]) for w, a, b in zip(part, starts, ends, strict=True))
-        self._known[b""] = b""
-        self._known.update((w, b"".join(self._known[p] for p in ps)) for w, ps in parts.items() if len(ps) == 2)
-
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers, without special tokens added."""
         for text in texts:
             if not self._by_word:
                 yield self._ids(text)
                 continue
-            words = text.encode().split()
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-            ids = list(map(self._known.get, words))
-            if None in ids:
-                missing = [i for i, found in enumerate(ids) if found is None]
-                self._learn(list({words[i] for i in missing}))
-                for i in missing:
-                    ids[i] = self._known[words[i]]
-            yield np.frombuffer(b"".join(ids), "<u4")
+            self._words.make_room()
+            yield np.frombuffer(b"".join(map(self._words.__getitem__, text.encode().split())), np.uint32)
 
 
 def encoder(vocabulary: str) -> Encoder:
