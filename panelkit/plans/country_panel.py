@@ -153,23 +153,24 @@ def course_milestones(deaths: DataFrame, vaccinations: DataFrame, full_courses:
     return first.join(full, ["location", "threshold_percent"], "full").withColumn("days_between", F.datediff("full_course_date", "first_dose_date"))
 
 
-def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_country_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean panel of the exported tables as a lazy plan."""
     return clean_panel(load_table(spark, base_dir, "covid_deaths"), load_table(spark, base_dir, "covid_vaccinations"))
 
 
 def covid_clean_panel(spark: SparkSession, base_dir: str, table: str = "covid_clean_panel") -> DataFrame:
     """The clean panel, written as ``table``; a rerun replaces its rows."""
-    return write_snapshot(spark, _panel(spark, base_dir), table)
+    return write_snapshot(spark, clean_country_panel(spark, base_dir), table)
 
 
 def covid_deaths_by_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Death rates at low and high vaccination coverage within each continent."""
-    return deaths_by_coverage(_panel(spark, base_dir))
+    return deaths_by_coverage(clean_country_panel(spark, base_dir))
 
 
 def covid_waves(spark: SparkSession, base_dir: str) -> DataFrame:
     """The waves of every country's epidemic."""
-    return epidemic_waves(_panel(spark, base_dir))
+    return epidemic_waves(clean_country_panel(spark, base_dir))
 
 
 def covid_full_course_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
