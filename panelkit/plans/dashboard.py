@@ -6,7 +6,7 @@ from those few rows, so years and continents cost no second pass over the panel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import percentage, text_to_number
@@ -23,10 +23,6 @@ COUNTS = ["new_cases", "new_deaths", "new_vaccinations"]
 REPORT_PATTERN = "%vo%"
 
 
-def _levels(rows: DataFrame, levels: list[list[str]], columns: list[str]):
-    return rows.groupingSets([[F.col(c) for c in level] for level in levels], *[F.col(c) for c in columns])
-
-
 def dashboard_summary(panel: DataFrame) -> DataFrame:
     """Cases, deaths and doses of each country, continent and the world by month, year and in all.
 
@@ -34,17 +30,19 @@ def dashboard_summary(panel: DataFrame) -> DataFrame:
     that of all the place's countries, whatever the period, so shares of different periods
     can be compared.  Shares are null if their divisor is null or 0.
     """
-    countries = panel.groupBy("continent", "location", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+    months = panel.groupBy("continent", "location", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         *[F.sum(c).alias(c) for c in COUNTS], F.max("population").alias("population")
     )
-    sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in COUNTS]
-    periods = _levels(countries, [place + period for place in PLACES for period in PERIODS], ["continent", "location", "year", "month"]).agg(*sums)
-    people = _levels(countries.groupBy("continent", "location").agg(F.max("population").alias("population")), PLACES, ["continent", "location"]).agg(
-        F.sum("population").alias("population")
+    # Only a country's first month carries its people, so that each counts once in all.
+    first = F.row_number().over(Window.partitionBy("continent", "location").orderBy("year", "month")) == 1
+    months = months.withColumn("people", F.when(first, F.col("population")))
+    levels = [[F.col(c) for c in place + period] for place in PLACES for period in PERIODS]
+    summed = months.groupingSets(levels, "continent", "location", "year", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in COUNTS], F.sum("people").alias("people")
     )
-    people = people.select(F.col("continent").alias("in_continent"), F.col("location").alias("in_location"), "population")
-    same_place = F.col("continent").eqNullSafe(F.col("in_continent")) & F.col("location").eqNullSafe(F.col("in_location"))
-    return periods.join(people, same_place).select(
+    # The whole-time row of a place holds all its people; a place has one row per period.
+    everyone = F.max(F.when(F.col("year").isNull(), F.col("people"))).over(Window.partitionBy("continent", "location"))
+    return summed.withColumn("population", everyone).select(
         "continent",
         "location",
         "year",
@@ -65,7 +63,7 @@ def filtered_reports(deaths: DataFrame, pattern: str) -> DataFrame:
     """
     # report: its rows, then its columns for cases, deaths and the percentage
     reports = {
-        "covid_infection_percentage": (epidemic.infection_percentage, text_to_number("total_cases"), None, "population_infection_percentage"),
+        "covid_infection_percentage": (epidemic.infection_shares, text_to_number("total_cases"), None, "population_infection_percentage"),
         "covid_peak_infection": (epidemic.peak_infection, text_to_number("highest_infection_count"), None, "max_population_infection_percentage"),
         "covid_deaths_by_country": (epidemic.deaths_by_country, None, "total_death_count", None),
         "covid_global_daily": (epidemic.global_daily, "total_cases", "total_deaths", "death_percentage"),

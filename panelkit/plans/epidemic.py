@@ -84,19 +84,20 @@ SELECT * FROM ({DEATH_PERCENTAGE_SQL}) WHERE location ILIKE '{DEFAULT_SEARCH_PAT
 """
 
 
-def infection_percentage(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Cumulative cases as a percentage of population per country and day."""
+def infection_shares(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Cumulative cases as a percentage of population per country and day, in any order."""
     pct = percentage(text_to_number("total_cases"), "population")
-    return (
-        matching_countries(deaths, pattern)
-        .select(
-            "location", "date", "population", "total_cases",
-            pct.alias("population_infection_percentage"),
-        )
-        .orderBy("location", "date")
+    return matching_countries(deaths, pattern).select(
+        "location", "date", "population", "total_cases",
+        pct.alias("population_infection_percentage"),
     )
 
 
+def infection_percentage(deaths: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Cumulative cases as a percentage of population, by country and day."""
+    return infection_shares(deaths, pattern).orderBy("location", "date")
+
+
 INFECTION_PERCENTAGE_SQL = f"""
 SELECT location, date, population, total_cases,
        {sql_pct(sql_number('total_cases'), 'population')} AS population_infection_percentage

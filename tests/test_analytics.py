@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.operators import quantiles
 from panelkit.operators.components import connected_components
 from panelkit.operators.quantiles import exact_median
 from panelkit.plans import epidemic as E
@@ -60,6 +61,16 @@ def test_distinct_owners_within_five_percent(spark, odd):
         assert abs(got[city].distinct_owners - exact) <= 0.05 * exact
 
 
+def test_median_of_a_group_whose_bracket_misses(spark, monkeypatch):
+    rows = [("a", float(i * i % 101)) for i in range(1000)] + [("b", 1.0), ("b", 4.0), ("c", 7.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    expected = sorted(map(tuple, exact_median(df, "g", "v").collect()))
+    monkeypatch.setattr(quantiles, "MARGIN", -20.0)  # the bracket's ends trade places, so nothing is inside
+    assert sorted(map(tuple, exact_median(df, "g", "v", accuracy=100).collect())) == expected
+    values = np.array([v for g, v in rows if g == "a"])
+    assert expected == [("a", 1000, float(np.median(values))), ("b", 2, 2.5), ("c", 1, 7.0)]
+
+
 def test_exact_median_matches_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [("a", float(x)) for x in rng.normal(size=1001)] + [("b", float(x)) for x in rng.integers(0, 5, size=400)]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.plans import epidemic as E
 from tests.compare import assert_same_rows
@@ -52,3 +53,37 @@ def test_location_pattern_keeps_matching_countries_only(spark, sf001, job, sql):
     found = job(spark, sf001, pattern="%KA%")
     assert_same_rows(found, sf001, matching)
     assert found.exceptAll(job(spark, sf001)).count() or 0 < found.count() < job(spark, sf001).count()
+
+
+@pytest.mark.parametrize(
+    "report,keys",
+    [
+        (E.country_series, ["location", "date"]),
+        (E.infection_percentage, ["location", "date"]),
+        (E.peak_infection, ["-max_population_infection_percentage"]),
+        (E.deaths_by_country, ["-total_death_count"]),
+        (E.deaths_per_million, ["-deaths_per_million"]),
+        (E.global_daily, ["date"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_rows_come_in_order_across_partitions(spark, report, keys):
+    panel = spark.range(900).selectExpr(
+        "'Asia' as continent", "concat('c', id * 7 % 45) as location", "timestamp_ntz'2021-01-01' + make_dt_interval(int(id * 11 % 20)) as date",
+        "if(id % 45 = 3, null, 1000.0D) as population", "string(id * 37 % 997) as total_cases", "if(id % 45 = 4, null, string(id * 17 % 499)) as total_deaths",
+        "double(id % 5) as new_cases", "double(id % 3) as new_deaths",
+    )
+    # Small partitions aren't merged here, so the order has to hold from one to the next.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = report(panel).withColumn("partition", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["partition"] for r in rows}) > 1
+    if keys[0].startswith("-"):
+        values = [r[keys[0][1:]] for r in rows]
+        known = [v for v in values if v is not None]
+        assert 43 <= len(known) < len(values) and known == sorted(known, reverse=True) and values[: len(known)] == known
+    else:
+        values = [tuple(r[k] for k in keys) for r in rows]
+        assert len(values) >= 20 and values == sorted(values)
