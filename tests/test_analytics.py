@@ -302,3 +302,18 @@ def test_building_blocks_run(spark, sf0001):
     for job in jobs:
         df = job(spark, sf0001)
         assert df.count() >= 0
+
+
+def test_sale_features_read_the_sales_once(spark):
+    # Made-up sales: a parcel sold three times, and two sales without a parcel on one day.
+    rows = [(1, "p", "2015-01-01", 10.0), (2, "p", "2016-01-01", 20.0), (3, "p", "2016-01-01", 30.0)]
+    rows += [(4, None, "2016-01-01", 40.0), (5, None, "2016-01-01", 50.0)]
+    df = spark.createDataFrame(rows, "UniqueID long, ParcelID string, day string, SalePrice double").select(
+        "*", F.to_date("day").alias("SaleDateConverted"),
+        *[F.lit(None).cast("string").alias(c) for c in ("LandUse", "PropertySplitCity", "SoldAsVacant")],
+        *[F.lit(None).cast("double").alias(c) for c in M._NUMERIC],
+    )
+    cleaned = H.cleaned_sales(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    assert not [f for f in M.sale_features(cleaned).inputFiles() if "housing.parquet" in f]
+    got = {r.UniqueID: r.prev_price for r in M.sale_features(df).collect()}
+    assert got == {1: None, 2: 10.0, 3: 20.0, 4: None, 5: None}
