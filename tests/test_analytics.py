@@ -317,3 +317,13 @@ def test_sale_features_read_the_sales_once(spark):
     assert not [f for f in M.sale_features(cleaned).inputFiles() if "housing.parquet" in f]
     got = {r.UniqueID: r.prev_price for r in M.sale_features(df).collect()}
     assert got == {1: None, 2: 10.0, 3: 20.0, 4: None, 5: None}
+
+
+def test_vacancy_fit_takes_one_row_per_combination(spark):
+    # Made-up sales: 30 of vacant land and 90 others, in three combinations.
+    rows = [(1.0, "LAND")] * 30 + [(0.0, "HOUSE")] * 80 + [(0.0, "LAND")] * 10
+    groups = M._weighted_groups(spark.createDataFrame(rows, "label double, land_use string"), ["land_use"]).collect()
+    assert {(r.label, r.land_use): round(r.weight, 9) for r in groups} == {
+        (1.0, "LAND"): 60.0, (0.0, "HOUSE"): round(80 / 1.5, 9), (0.0, "LAND"): round(10 / 1.5, 9),
+    }
+    assert len(groups) == 3
