@@ -1,34 +1,52 @@
-"""Connected components of a bipartite graph by min-label propagation.
+"""Connected components of a bipartite graph by contraction.
 
 Nodes are items (e.g. parcels) linked through shared members (e.g. owners).  Rather
 than emitting every pair of items that share a member - quadratic in a popular
-member's size - the graph is kept bipartite: item -> member edges only.  Each round
-gives every member the smallest label of its items and every item the smallest label
-of its members; both steps are grouped minimums, so they combine map-side.  A
-pointer-jumping step then replaces each label by its own label, which shortens long
-chains.  Rounds repeat until no label changes.  Each round's labels are written as a
-Parquet table below the session's shared checkpoint folder and read back: that cuts
-the lineage, computes each round once, and lets a lost executor recompute at most
-one round.
+member's size - each item is linked to the smallest item of each of its members.
 
-Only members shared by two or more items can join items, so the rounds run over the
-links of shared members alone; every other item is its own component.  In a sales
-register most owners hold one parcel, so this keeps the iterated graph to a small
-part of the data.
+Each round moves every node to the first of itself and its neighbours in an order that
+is shuffled anew each time, and drops links whose ends have met.  On average that
+takes away a fixed share of the nodes, whatever the graph's shape, so all rounds
+together cost a small multiple of the first, also where long chains or one very large
+component arise.  Where each node moved is kept, and followed at the end.  Each round
+is written below the session's shared checkpoint folder and read back: that cuts the
+lineage, and computes each round once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import fresh_location
+from panelkit.operators.groups import join_groups
+from panelkit.session import written
 
 
-def _materialise(df: DataFrame, root: str, name: str) -> DataFrame:
-    path = f"{root}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _place(node: str, turn: int) -> Column:
+    """A node's place in the order of round ``turn``; equal hashes are ordered by node."""
+    return F.struct(F.xxhash64(node, F.lit(turn)).alias("hash"), F.col(node).alias("node"))
+
+
+def _roots(links: DataFrame) -> DataFrame | None:
+    """``a, root`` for every node of ``links`` (``a, b``): one node per component."""
+    moves = []
+    while not links.isEmpty():
+        turn = len(moves)
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min(_place("b", turn)).alias("_near"))
+        move = written(nearest.select("a", F.least("_near", _place("a", turn))["node"].alias("root")), "components", "moves")
+        moves.append(move)
+        ends = links.join(move, "a").select("b", F.col("root").alias("_a"))
+        ends = ends.join(move.withColumnRenamed("a", "b"), "b").filter(F.col("_a") != F.col("root"))
+        met = ends.select(F.greatest("_a", "root").alias("a"), F.least("_a", "root").alias("b"))
+        links = written(met.distinct(), "components", "links")
+    roots = None
+    for move in reversed(moves):
+        if roots is not None:
+            later = roots.select(F.col("a").alias("root"), F.col("root").alias("_later"))
+            move = move.join(later, "root", "left").select("a", F.coalesce("_later", "root").alias("root"))
+        roots = move
+    return roots
 
 
 def connected_components(memberships: DataFrame, item: str, member: str) -> DataFrame:
@@ -38,41 +56,25 @@ def connected_components(memberships: DataFrame, item: str, member: str) -> Data
     ``memberships`` holds ``(item, member)`` rows; every non-null item is a node, and
     a null member just declares an item without links, which forms its own component.
     """
-    root = fresh_location(memberships.sparkSession, "components")
-    pairs = _materialise(
-        memberships.filter(F.col(item).isNotNull()).select(item, member).dropDuplicates([item, member]),
-        root,
-        "memberships",
+    pairs = written(
+        memberships.filter(F.col(item).isNotNull()).select(item, member).distinct(), "components", "memberships"
     )
-    shared_members = (
+    shared = (
         pairs.filter(F.col(member).isNotNull())
         .groupBy(member)
-        .agg(F.count(F.lit(1)).alias("_items"))
-        .filter(F.col("_items") >= 2)
-        .select(member)
+        .agg(F.min(item).alias("b"), F.count(F.lit(1)).alias("_items"))
+        .filter("_items > 1")
     )
-    links = _materialise(pairs.join(shared_members, member).select(item, member), root, "links")
-    labels = links.select(item).distinct().select(item, F.col(item).alias("_label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        member_label = links.join(labels, item).groupBy(member).agg(F.min("_label").alias("_ml"))
-        offered = links.join(member_label, member).groupBy(item).agg(F.min("_ml").alias("_offer"))
-        hop = labels.join(offered, item, "left").select(
-            item, "_label", F.least(F.col("_label"), F.coalesce("_offer", "_label")).alias("_hop")
-        )
-        targets = hop.select(F.col(item).alias("_target"), F.col("_hop").alias("_hop2"))
-        jumped = hop.join(targets, hop["_hop"] == targets["_target"], "left").select(
-            item, "_label", F.least(F.col("_hop"), F.coalesce("_hop2", "_hop")).alias("_new")
-        )
-        updated = _materialise(jumped, root, f"labels-{rounds}")
-        changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
-        labels = updated.select(item, F.col("_new").alias("_label"))
-        if changed == 0:
-            break
+    links = pairs.join(shared, member).filter(F.col(item) != F.col("b")).select(F.col(item).alias("a"), "b")
+    roots = _roots(written(links.distinct(), "components", "links"))
     nodes = pairs.select(item).distinct()
-    placed = nodes.join(labels, item, "left").select(item, F.coalesce("_label", item).alias("_label"))
-    sizes = placed.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
-    return placed.join(sizes, "_label").select(
-        item, F.col("_label").alias("component"), "component_size"
+    if roots is None:
+        return nodes.select(item, F.col(item).alias("component"), F.lit(1).cast("bigint").alias("component_size"))
+    roots = written(roots, "components", "roots")
+    sizes = roots.groupBy("root").agg(F.min("a").alias("_smallest"), F.count(F.lit(1)).alias("_size"))
+    linked = join_groups(roots, written(sizes, "components", "sizes"), "root", "_size")
+    return nodes.join(linked.withColumnRenamed("a", item), item, "left").select(
+        item,
+        F.coalesce("_smallest", item).alias("component"),
+        F.coalesce("_size", F.lit(1)).alias("component_size"),
     )

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators import quantiles
+from panelkit.operators import components, groups, quantiles
 from panelkit.operators.components import connected_components
 from panelkit.operators.quantiles import exact_median
 from panelkit.plans import epidemic as E
@@ -17,6 +17,7 @@ from panelkit.plans import models as M
 from panelkit.plans import primitives as P
 from panelkit.plans.profile import HOUSING_PROFILE_SQL, profile, table_profile
 from panelkit.functions import city_key, normalize_name
+from panelkit.session import written
 from tests.compare import assert_same_rows
 
 
@@ -327,3 +328,22 @@ def test_vacancy_fit_takes_one_row_per_combination(spark):
         (1.0, "LAND"): 60.0, (0.0, "HOUSE"): round(80 / 1.5, 9), (0.0, "LAND"): round(10 / 1.5, 9),
     }
     assert len(groups) == 3
+
+
+def test_components_of_a_chain_shrink_each_round(spark, monkeypatch):
+    # Made-up parcels in one long chain, each sharing an owner with the next.
+    chain = [(f"p{i:03}", f"o{j}") for i in range(200) for j in (i, i + 1)]
+    left = []
+
+    def counted(df, *parts):
+        out = written(df, *parts)
+        if parts[-1] == "links":
+            left.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "written", counted)
+    monkeypatch.setattr(groups, "LARGE", 100)
+    e = spark.createDataFrame([*chain, ("q1", "x"), ("q2", "x"), ("r", "y")], "ParcelID string, owner string")
+    got = {r.ParcelID: (r.component, r.component_size) for r in connected_components(e, "ParcelID", "owner").collect()}
+    assert got == {f"p{i:03}": ("p000", 200) for i in range(200)} | {"q1": ("q1", 2), "q2": ("q1", 2), "r": ("r", 1)}
+    assert left[0] == 200 and left[-1] == 0 and sum(left) < 4 * left[0]
