@@ -8,7 +8,8 @@ the bracket and the multiplicity of each distinct value inside it; a running cou
 over those distinct values reads off the exact middle values.  Ties collapse into one
 counted row, so a value repeated throughout a group costs one row, not one per copy.
 A group whose bracket misses (the sketch's rank guarantee makes that unexpected) is
-counted again without a bracket, so no step ever buffers a group's values.
+counted again without a bracket, so no step ever buffers a group's values.  Brackets
+come to the values of a large group, which are never shuffled by group.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.groups import join_groups
+from panelkit.session import written
 
 #: Half the bracket's width in ranks, as a multiple of the sketch's relative error.
 MARGIN = 3.0
@@ -59,21 +62,22 @@ def exact_median(
     """Per ``group``: the number of non-null ``value``s and their exact median (mean
     of the two middle values for an even count)."""
     margin = MARGIN / accuracy
-    rows = df.filter(F.col(value).isNotNull()).select(group, value)
+    rows = written(df.filter(F.col(value).isNotNull()).select(group, value), "medians", "values")
     stats = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    ).select(group, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    ).select(group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     v = F.col(value)
     side = F.when(v < F.col("_lo"), -1).when(v > F.col("_hi"), 1).otherwise(0)
     counted = (
-        rows.join(stats, group)
+        join_groups(rows, written(stats, "medians", "brackets"), group, "_n")
         .withColumn("_side", side)
         .groupBy(group, "_side", F.when(F.col("_side") == 0, v).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    picked = _middle_values(counted, group)
+    picked = written(_middle_values(counted, group), "medians", "middles")
     found = F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
-    missed = rows.join(picked.filter(~found).select(group), group, "left_semi")
+    missed = join_groups(rows, picked.filter(~found).select(group, "_n"), group, "_n")
     recounted = missed.groupBy(group, F.lit(0).alias("_side"), v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     medians = picked.filter(found).unionByName(_middle_values(recounted, group))
     return medians.select(group, F.col("_n").alias(count_name), ((F.col("_m1") + F.col("_m2")) / 2.0).alias(out))

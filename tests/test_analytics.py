@@ -347,3 +347,21 @@ def test_components_of_a_chain_shrink_each_round(spark, monkeypatch):
     got = {r.ParcelID: (r.component, r.component_size) for r in connected_components(e, "ParcelID", "owner").collect()}
     assert got == {f"p{i:03}": ("p000", 200) for i in range(200)} | {"q1": ("q1", 2), "q2": ("q1", 2), "r": ("r", 1)}
     assert left[0] == 200 and left[-1] == 0 and sum(left) < 4 * left[0]
+
+
+def test_median_never_shuffles_a_large_group_by_name(spark, monkeypatch):
+    # Made-up values: nearly all rows are in one group.
+    df = spark.createDataFrame([("a", float(i)) for i in range(5000)] + [("b", 1.0)], "g string, v double")
+    monkeypatch.setattr(groups, "LARGE", 1000)
+    sent = []
+
+    def joined(rows, per_group, by, size):
+        out = groups.join_groups(rows, per_group, by, size)
+        places = out.filter(F.col(by) == "a").select(F.spark_partition_id().alias("p")).distinct().count()
+        sent.append(places)
+        return out
+
+    monkeypatch.setattr(quantiles, "join_groups", joined)
+    got = {r.g: (r["count"], r["median"]) for r in exact_median(df.repartition(4), "g", "v").collect()}
+    assert got == {"a": (5000, 2499.5), "b": (1, 1.0)}
+    assert sent[0] > 1
