covid_vaccination_running_total_stream: a batch writes a few files, not thousands

Symptom: covid_vaccination_running_total_stream spent most of its CPU time opening and closing tiny files, 7761 JVM and 265 GC seconds per input GB at ten times sf0.1.
Evidence: each batch wrote a folder per location bucket and month; reading them back took two stages of 4151 tasks each, and the source was read again for every look at the touched locations.
Fix: the history is partitioned by month only and the daily figures not at all, both sorted by bucket so that row groups can be skipped; touched locations come from the daily figures just written. Stores in the earlier layout can't be continued: start such a stream with new output and checkpoint folders.
Effect: at 1 GB of input CPU 1758 -> 516 s, shuffle 1.33 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.26 GB, longest task 74 -> 8 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 3380 -> 1393 s, shuffle 7.91 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.51 GB, longest task 92 -> 12 s, peak JVM execution memory of a task 811 -> 811 MB; with hot keys, at 1 GB of input CPU 1736 -> 571 s, shuffle 1.33 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.26 GB, longest task 74 -> 8 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -6,12 +6,13 @@ of country rows and the summed doses - and both add up across batches.  Each
 micro-batch
 
 1. appends its rows to a history store and its per-(location, day) partial figures
-   to a daily store, both partitioned by a hash bucket of the location so later reads
-   of a few locations prune to their buckets; the history is also partitioned by
-   calendar month, so the re-join in step 4 reads only months from the earliest
-   touched day on - for rows arriving roughly in date order, only recent months;
-2. finds, for each location it touched, the earliest day it touched: a late row
-   changes only its own location, and only from its date on;
+   to a daily store.  Files of both are sorted by a hash bucket of the location, so
+   later reads of a few locations skip row groups; a folder per bucket would leave
+   thousands of tiny files per batch.  The history is partitioned by calendar month, so
+   the re-join in step 4 reads only months from the earliest touched day on - for rows
+   arriving roughly in date order, only recent months;
+2. finds from these figures, for each location it touched, the earliest day it
+   touched: a late row changes only its own location, and only from its date on;
 3. sums the daily figures of those locations into per-day steps; the steps before
    the earliest touched day give a carried total, and a running sum over the later
    steps continues from it;
@@ -36,6 +37,8 @@ schedule is fixed by batch id, so a replayed batch rewrites the same snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +51,7 @@ from panelkit.sources.tables import COVID_DEATHS, COVID_VACCINATIONS, table_path
 from panelkit.streaming.common import (
     DEFAULT_COMPACT_EVERY,
     append_log,
+    batch_folder,
     fold_segment,
     latest_compaction,
     mark_compaction,
@@ -153,9 +157,7 @@ def _compact(spark: SparkSession, output: str, base: int | None, batch_id: int)
     daily = _daily_figures(spark, output, base, batch_id).groupBy("location", "date", "bucket").agg(
         F.sum("_n").alias("_n"), F.sum("_nv").alias("_nv"), F.sum("_doses").alias("_doses")
     )
-    daily.select(*[f.name for f in DAILY.fields]).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{output}/daily_base/batch_id={batch_id}"
-    )
+    write_batch(daily.sortWithinPartitions("bucket"), f"{output}/daily_base", batch_id)
     write_batch(_latest_rows(_progress_log(spark, output, base, batch_id)), f"{output}/progress_base", batch_id)
     fold_segment(spark, output, "history", HISTORY, base, batch_id, ("bucket", "month"))
     mark_compaction(spark, output, batch_id)
@@ -182,24 +184,25 @@ def start_running_vaccination_stream(
         raise ValueError("compact_every must be at least 1")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("month", F.trunc(F.to_date("date"), "month")).write.mode("overwrite").partitionBy(
-            "bucket", "month"
-        ).parquet(f"{history_root}/batch_id={batch_id}")
+        by_month = batch.withColumn("month", F.trunc(F.to_date("date"), "month")).sortWithinPartitions("month", "bucket")
+        by_month.write.mode("overwrite").partitionBy("month").parquet(f"{history_root}/batch_id={batch_id}")
         daily = batch.groupBy("location", "date", "bucket").agg(
             F.count_if((F.col("side") == "d") & F.col("continent").isNotNull()).alias("_n"),
             F.count_if(F.col("side") == "v").alias("_nv"),
             F.sum(F.when(F.col("side") == "v", dose_count())).alias("_doses"),
         )
-        daily.write.mode("overwrite").partitionBy("bucket").parquet(f"{daily_root}/batch_id={batch_id}")
+        write_batch(daily.sortWithinPartitions("bucket"), daily_root, batch_id)
         base = latest_compaction(spark, output, before=batch_id)
-        touched = batch.groupBy("location", "bucket").agg(F.min("date").alias("_from"))
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        figures = spark.read.schema(DAILY).parquet(batch_folder(daily_root, batch_id))
+        touched = figures.groupBy("location", "bucket").agg(F.min("date").alias("_from"))
+        # The touched buckets and the earliest touched day become filters on the stores.
+        buckets, since = touched.agg(F.collect_set("bucket"), F.min("_from")).first()
         if buckets:
-            _fold(batch_id, base, touched, buckets)
+            _fold(batch_id, base, touched, buckets, since)
         if (batch_id + 1) % compact_every == 0:
             _compact(spark, output, base, batch_id)
 
-    def _fold(batch_id: int, base: int | None, touched: DataFrame, buckets: list[int]) -> None:
+    def _fold(batch_id: int, base: int | None, touched: DataFrame, buckets: list[int], since: dt.datetime | None) -> None:
         starts = touched.select("location", "_from")
         figures = (
             _daily_figures(spark, output, base, batch_id)
@@ -224,8 +227,6 @@ def start_running_vaccination_stream(
                 F.coalesce("_carried", F.lit(0.0)) + F.coalesce("_part", F.lit(0.0)),
             ).alias("rolling_total_vaccinations"),
         )
-        # One scalar, the earliest touched month, turns into a partition filter.
-        since = touched.agg(F.min("_from")).first()[0]
         stored = append_log(spark, output, "history", HISTORY, base, batch_id).filter(
             F.col("bucket").isin(buckets)
         )

@@ -1,8 +1,11 @@
 """Streams end equal to the batch jobs, and survive a stop, a restart and a failed
 micro-batch without losing or repeating rows."""
 
+import datetime as dt
+import glob
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +133,34 @@ def test_running_vaccination_stream_matches_batch(spark, scratch, folder, parts,
     if compact_every < parts:
         for folder in ("compactions", "daily_base", "progress_base", "history_segments"):
             assert os.path.isdir(os.path.join(out, folder))
+
+
+def test_running_vaccination_stream_writes_few_files_for_many_locations(spark, scratch):
+    # Made-up rows: 40 locations over two months, with missing keys, a repeated and a late row.
+    start = dt.datetime(2021, 1, 1)
+    keys = [(f"Land {n}", start + dt.timedelta(days=d)) for n in range(40) for d in (0, 1, 40)]
+    odd_keys = [(None, start), ("Land 1", None), (None, None), ("Land 2", start)]
+    deaths = spark.createDataFrame(
+        [("Europe", *k, 100.0) for k in keys + odd_keys] + [(None, "World", start, 1e9)],
+        "continent string, location string, date timestamp_ntz, population double",
+    )
+    vaccinations = spark.createDataFrame(
+        [(*k, "5") for k in keys + odd_keys] + [("Land 3", start, None), ("Land 4", start, "")],
+        "location string, date timestamp_ntz, new_vaccinations string",
+    )
+    late = F.coalesce(F.col("date") == F.lit(start), F.lit(False))
+    dsrc, vsrc, out, cp = (os.path.join(scratch, name) for name in ("d", "v", "out", "cp"))
+    deaths.coalesce(1).write.parquet(dsrc)
+    for rows in (vaccinations.filter(~late), vaccinations.filter(late)):
+        rows.coalesce(1).write.mode("append").parquet(vsrc)
+        running_vaccinations.start_running_vaccination_stream(spark, dsrc, vsrc, out, cp)
+    expected = V.vaccination_progress(deaths, vaccinations)
+    got = running_vaccinations.current_progress(spark, out)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+    def files(store):
+        return len(glob.glob(f"{out}/{store}/batch_id=0/**/*.parquet", recursive=True))
+
+    # One per source file and month (two and none), however many locations there are.
+    assert files("history") <= 2 * 3
+    assert files("daily") <= int(spark.conf.get("spark.sql.shuffle.partitions"))
