housing_suspected_duplicates: only sales that resemble another are compared in full

Symptom: housing_suspected_duplicates shuffled 1031 MB for 76 MB of sales (ten times sf0.1).
Evidence: every sale was sent twice under each of five keys holding four details, 431 and 432 MB, though very few sales resemble another.
Fix: sales that agree in four of five details agree in one of three smaller combinations, so hashes of these tell which sales may match; only those get the five keys, which still decide. If nearly all sales resembled another, more would be shuffled than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 977 s, shuffle 11.08 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 906 -> 504 MB; at 6 GB of input CPU 7372 -> 3992 s, shuffle 68.24 -> 24.88 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 7.40 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 654 -> 436 MB; with hot keys, at 1 GB of input CPU 1427 -> 961 s, shuffle 11.08 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 906 -> 504 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import normalize_name
@@ -13,6 +13,12 @@ from panelkit.plans.housing import CLEAN_SQL, cleaned_sales
 LAST_DAY = dt.date(2019, 12, 31)
 #: What identifies a sale.
 DETAILS = ["ParcelID", "street", "SalePrice", "SaleDateConverted", "LegalReference"]
+#: Two sales that differ in one detail at most agree in all details of one of these.
+COMMON_DETAILS = [
+    ["SalePrice", "SaleDateConverted", "LegalReference"],
+    ["ParcelID", "street", "LegalReference"],
+    ["ParcelID", "street", "SalePrice", "SaleDateConverted"],
+]
 
 
 def holding_times(cleaned: DataFrame, as_of: dt.date = LAST_DAY) -> DataFrame:
@@ -37,6 +43,22 @@ def holding_times(cleaned: DataFrame, as_of: dt.date = LAST_DAY) -> DataFrame:
     return at_risk.withColumn("share_still_held", stay).filter("ended > 0").select("LandUse", "held_days", "at_risk", "ended", "share_still_held")
 
 
+def _complete(details: list[str]) -> Column:
+    return F.forall(F.array(*[F.col(c).isNotNull() for c in details]), lambda known: known)
+
+
+def resembling_sales(sales: DataFrame) -> DataFrame:
+    """The sales that may agree with another one in four details.
+
+    Only hashes of the common details and ids are compared, so few bytes move per sale.
+    Two sales with one hash by chance both stay, which does no harm here.
+    """
+    hashes = [F.when(_complete(c), F.xxhash64(F.lit(n), *c)) for n, c in enumerate(COMMON_DETAILS)]
+    entries = sales.select("UniqueID", F.explode(F.array_compact(F.array(*hashes))).alias("hash"))
+    shared = entries.groupBy("hash").count().filter("count > 1")
+    return sales.join(entries.join(shared, "hash", "left_semi"), "UniqueID", "left_semi")
+
+
 def suspected_duplicates(cleaned: DataFrame) -> DataFrame:
     """Sales that agree with a lower-numbered sale in at least four of five details.
 
@@ -47,16 +69,15 @@ def suspected_duplicates(cleaned: DataFrame) -> DataFrame:
 
     Two sales agree in four details if they are equal once one detail is left out.  So each
     sale is looked up under five keys, each of which only remembers its lowest sale, and
-    sales are never compared in pairs.
+    sales are never compared in pairs.  Most sales resemble no other and are left out before.
     """
-    sales = cleaned.withColumn("street", normalize_name("PropertySplitAddress")).select("UniqueID", *DETAILS)
+    sales = resembling_sales(cleaned.withColumn("street", normalize_name("PropertySplitAddress")).select("UniqueID", *DETAILS))
     keys = []
     for left_out, name in enumerate(DETAILS):
         rest = [c for c in DETAILS if c != name]
-        complete = F.forall(F.array(*[F.col(c).isNotNull() for c in rest]), lambda known: known)
         # The left-out detail keeps its field, so that all keys have one type.
         key = F.struct(F.lit(left_out).alias("left_out"), *[F.when(F.lit(c != name), F.col(c)).alias(c) for c in DETAILS])
-        keys.append(F.when(complete, key))
+        keys.append(F.when(_complete(rest), key))
     entries = sales.select("UniqueID", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     shared = entries.groupBy("key").agg(F.min("UniqueID").alias("original_id"), F.max("UniqueID").alias("last")).filter("original_id < last")
     found = entries.join(shared.drop("last"), "key").filter("original_id < UniqueID")

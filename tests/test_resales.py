@@ -46,6 +46,28 @@ def test_suspects_match_all_pairs(spark):
     assert R.suspected_duplicates(spark.createDataFrame([], SALES)).count() == 0
 
 
+def test_odd_sales_keep_their_matches(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [  # ids missing or given twice, missing details, a negative zero
+        (1, "p", "1 Elm", 0.0, day, "d", "A"), (2, "p", "1 elm ", -0.0, day, "e", "A"), (2, "p", "1 Elm", 0.0, day, "d", "A"),
+        (None, "p", "1 Elm", 0.0, day, "d", "A"), (3, None, "1 Elm", 0.0, day, "d", "A"), (4, None, None, 0.0, day, "d", "A"),
+        (5, "q", "2 Elm", None, day, "f", "A"), (6, "q", "2 Elm", 7.0, day, "f", "A"), (7, "q", "2 Elm", 7.0, None, "f", "A"),
+        (8, "r", "3 Elm", float("nan"), day, "g", "A"), (9, "r", "3 Elm", float("nan"), day, None, "A"),
+    ]
+    found = R.suspected_duplicates(spark.createDataFrame(rows, SALES))
+    assert sorted(map(tuple, found.collect())) == [(2, 1, None), (3, 1, "ParcelID"), (6, 5, "SalePrice"), (7, 6, "SaleDateConverted"), (9, 8, "LegalReference")]
+
+
+def test_only_resembling_sales_are_compared(spark):
+    for differing in R.DETAILS:
+        assert any(differing not in common for common in R.COMMON_DETAILS)
+    day = dt.date(2020, 1, 1)
+    rows = [(n, f"p{n}", f"{n} Elm", 1.0, day, f"d{n}", "A") for n in range(50)]
+    rows += [(n, "p", "1 Oak", 2.0, day, f"e{n}", "A") for n in (60, 61)]
+    sales = spark.createDataFrame(rows, SALES).withColumnRenamed("PropertySplitAddress", "street")
+    assert sorted(r.UniqueID for r in R.resembling_sales(sales).collect()) == [60, 61]
+
+
 def test_unsold_properties_count_as_held(spark):
     def sale(unique_id, parcel, day, use="A"):
         return (unique_id, parcel, "1 Elm", 1.0, dt.date(2020, 1, day), "d", use)
