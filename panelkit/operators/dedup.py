housing_find_duplicates: only groups with repeats are numbered

Symptom: housing_find_duplicates shuffled 1039 MB for 76 MB of sales (ten times sf0.1).
Evidence: whole records of all sales were shuffled three times, 214 to 220 MB each, to collapse copies, to number them and to add offsets, though about 4 % belong to a group with a repeat.
Fix: groups are first counted by a hash of their key, and records of groups too small for a repeat are left out; the rest is dealt out evenly and numbered as before. If most sales were repeats, more would be shuffled than before.
Effect: at 1 GB of input CPU 1047 -> 502 s, shuffle 10.56 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.60 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 4089 -> 1689 s, shuffle 64.58 -> 20.00 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 15.60 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 938 -> 520 s, shuffle 10.56 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.60 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -3,10 +3,10 @@
 Within a group of rows equal on the key columns, rows are numbered 1, 2, ... by an
 ordering column; exact copies (equal in every column) take consecutive numbers.
 
-Both operators first collapse exact copies with a group-by on every column, which
-Spark partially aggregates before the shuffle, so a group of very many copies never
-travels as individual rows.  Numbering also splits a large group into blocks of the
-ordering column, so no window partition holds a whole hot group.
+Numbering repeats first leaves out groups that have none, so whole records are shuffled
+once and only those of repeated groups again.  It then collapses exact copies with a
+group-by on every column and splits a large group into blocks of the ordering column, so
+no window partition holds a whole hot group.
 """
 
 from __future__ import annotations
@@ -26,6 +26,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.withColumn("_place", F.row_number().over(first)).filter("_place = 1").drop("_place")
 
 
+def in_groups_of(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """The rows whose group of equal ``keys`` (nulls equal) has ``rows`` rows or more.
+
+    Groups are counted by a hash of their keys, so only hashes and counts move before the
+    join.  A smaller group that shares its hash with another may stay.  The join looks
+    rows up among the hashes of its partition, one per large group, instead of sorting
+    the rows, and the rebalance deals a group with very many rows out to many tasks.
+    """
+    hashed = df.withColumn("_group", F.xxhash64(*keys))
+    large = hashed.groupBy("_group").count().filter(F.col("count") >= rows).hint("shuffle_hash")
+    return hashed.join(large, "_group", "left_semi").drop("_group").hint("rebalance")
+
+
 def number_repeats(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,8 +50,9 @@ def number_repeats(
     """All rows numbered ``first`` or above within their group, with the number in
     ``out`` (by default the repeats: every row but a group's first).
 
-    Exact copies are counted first, so numbering runs over one row per distinct
-    record.  When ``order`` is an integer column, each group is cut into blocks of
+    Groups too small to have such a row are left out before anything else, as most
+    records have no repeat.  Exact copies are counted next, so numbering runs over one row
+    per distinct record.  When ``order`` is an integer column, each group is cut into blocks of
     ``2 ** block_bits`` consecutive order values: records are numbered within their
     block, and a block's offset is the number of rows of the group in earlier blocks,
     taken from per-block counts.  A group holding a large share of the table is thus
@@ -46,6 +60,8 @@ def number_repeats(
     with their numbers.
     """
     cols = df.columns
+    if first > 1:
+        df = in_groups_of(df, keys, first)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     if isinstance(df.schema[order].dataType, T.IntegralType):
         # Null order values sort first, so they take a block below every other.

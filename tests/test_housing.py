@@ -61,6 +61,22 @@ def test_numbering_split_into_blocks_matches_brute_force(spark, block_bits):
     assert got == expected
 
 
+def test_numbering_looks_only_at_groups_with_repeats(spark):
+    from panelkit.operators.dedup import in_groups_of, number_repeats
+
+    # Made-up records: missing keys, zeros of both signs, no-numbers, exact copies, lone rows.
+    nan = float("nan")
+    rows = [("a", 0.0, 1), ("a", -0.0, 2), ("a", 0.0, 3), ("b", nan, 4), ("b", nan, 4), (None, None, 5), (None, None, None)]
+    lone = [("a", 1.0, 6), ("a", None, 7), (None, 0.0, 8), ("c", nan, 9)]
+    df = spark.createDataFrame(rows + lone, "k string, price double, id long")
+    assert sorted(str(tuple(r)) for r in in_groups_of(df, ["k", "price"], 2).collect()) == sorted(map(str, rows))
+    every = number_repeats(df, ["k", "price"], "id", first=1).select("k", "id", "row_num")
+    for first in (2, 3):
+        some = number_repeats(df, ["k", "price"], "id", first=first).select("k", "id", "row_num")
+        assert _bag(some) == _bag(every.filter(F.col("row_num") >= first)) and some.count() == (4, 1)[first - 2]
+    assert number_repeats(df.limit(0), ["k", "price"], "id").count() == 0
+
+
 def _nulls_first_sorted(values):
     keys = [(v is not None, v if v is not None else "") for v in values]
     return all(a <= b for a, b in zip(keys, keys[1:]))
